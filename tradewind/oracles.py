@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) that states some job results directly from the
+source tables, registered as views under their table names.  Tests compare the
+Spark jobs with these statements."""
+
+ORACLE_SQL: dict[str, str] = {}
