@@ -461,6 +461,7 @@ def run_load(
     batch_id: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
+    source: Source | None = None,
 ) -> tuple[str, DataFrame]:
     """Load the extracts under ``source_dir`` into the store; returns (batch id, report).
 
@@ -478,7 +479,7 @@ def run_load(
     if led is not None and led.filter((F.col("batch_id") == batch_id) & F.col("status").isin(*APPLIED)).limit(1).count():
         return batch_id, store.report(batch_id)
 
-    raw = Source(spark, source_dir)
+    raw = source if source is not None else Source(spark, source_dir)
     conf = Q.schema_conformance(spark, {t: raw.raw(t).schema for t in SOURCE_TABLES}, SOURCE_SCHEMAS)
     bad = [r["table_name"] + "." + r["column_name"] for r in conf.filter(~F.col("ok") & (F.col("status") != "ok")).collect()]
     if bad:
