@@ -16,7 +16,10 @@ from tradewind.functions import business_date, date_key, date_of_key, latest_by,
 from tradewind.functions.columns import MONEY
 from tradewind.plans.warehouse import Warehouse
 
-_ZERO_MONEY = F.lit(0).cast(MONEY)
+
+
+def _zero_money() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _count_if(cond: Column) -> Column:
@@ -87,7 +90,7 @@ def sales_daily(dw: Warehouse) -> DataFrame:
     s = dw.settings
     o = dw.fact_order
     live = ~F.col("is_deleted")
-    zero_i, zero_m = F.lit(0).cast("bigint"), _ZERO_MONEY
+    zero_i, zero_m = F.lit(0).cast("bigint"), _zero_money()
     amt = F.col("total_amount").cast(MONEY)
     by_order = F.struct(
         F.col("order_date_key").alias("date_key"),
@@ -700,7 +703,7 @@ def social_order_action(dw: Warehouse) -> DataFrame:
         F.col("__n").cast("bigint").alias("line_count"),
     )
     j = with_channel(so.join(o, "order_id", "inner").join(top, "order_id", "left"), dw)
-    outstanding = F.greatest(F.col("required_amount") - F.col("confirmed_paid_amount"), _ZERO_MONEY).cast(MONEY)
+    outstanding = F.greatest(F.col("required_amount") - F.col("confirmed_paid_amount"), _zero_money()).cast(MONEY)
     return j.select(
         "order_id",
         "order_number",
