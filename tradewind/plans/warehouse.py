@@ -8,8 +8,7 @@ plan Catalyst optimises when a mart or a writer asks for it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,44 +56,86 @@ WAREHOUSE_TABLES: tuple[str, ...] = (
 )
 
 
-def stage(src: Mapping[str, DataFrame], as_of: datetime | None = None) -> dict[str, DataFrame]:
-    """Run every extract over a source already cut at the batch's cutoff."""
-    return {
-        "channels": X.extract_channels(src),
-        "skus": X.extract_skus(src),
-        "promotions": X.extract_promotions(src),
-        "promotion_categories": X.extract_promotion_categories(src),
-        "orders": X.extract_orders(src),
-        "status_history": X.extract_status_history(src),
-        "order_lines": X.extract_order_lines(src),
-        "reserves": X.extract_reserves(src),
-        "payments": X.extract_payments(src),
-        "movements": X.extract_movements(src),
-        "channel_stock": X.extract_channel_stock(src, as_of),
-    }
-
-
-@dataclass
+class LazyTables(Mapping[str, DataFrame]):
+    """Named DataFrames built on first use.
+
+    Building a DataFrame makes Spark analyse its plan, so a report that reads two
+    tables of the warehouse should not pay for planning all sixteen.
+    """
+
+    def __init__(self, builders: Mapping[str, DataFrame | Callable[[], DataFrame]] | None = None) -> None:
+        self._builders: dict[str, DataFrame | Callable[[], DataFrame]] = dict(builders or {})
+        self._built: dict[str, DataFrame] = {}
+
+    def __setitem__(self, name: str, value: DataFrame | Callable[[], DataFrame]) -> None:
+        self._builders[name] = value
+        self._built.pop(name, None)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            b = self._builders[name]
+            self._built[name] = b if isinstance(b, DataFrame) else b()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def stage(src: Mapping[str, DataFrame], as_of: datetime | Callable[[], datetime] | None = None) -> LazyTables:
+    """Every extract over a source already cut at the batch's cutoff, built on first use."""
+    cut = (lambda: as_of()) if callable(as_of) else (lambda: as_of)
+    return LazyTables(
+        {
+            "channels": lambda: X.extract_channels(src),
+            "skus": lambda: X.extract_skus(src),
+            "promotions": lambda: X.extract_promotions(src),
+            "promotion_categories": lambda: X.extract_promotion_categories(src),
+            "orders": lambda: X.extract_orders(src),
+            "status_history": lambda: X.extract_status_history(src),
+            "order_lines": lambda: X.extract_order_lines(src),
+            "reserves": lambda: X.extract_reserves(src),
+            "payments": lambda: X.extract_payments(src),
+            "movements": lambda: X.extract_movements(src),
+            "channel_stock": lambda: X.extract_channel_stock(src, cut()),
+        }
+    )
+
+
 class Warehouse:
-    """The warehouse tables as DataFrames, by name (``dw.fact_order`` or ``dw["fact_order"]``)."""
+    """The warehouse tables as DataFrames, by name (``dw.fact_order`` or ``dw["fact_order"]``).
+
+    ``as_of`` is the load cutoff; it may be given as a function, evaluated only
+    when a table stamped with it is read.
+    """
 
-    tables: dict[str, DataFrame]
-    as_of: datetime | None = None
-    settings: Settings = DEFAULT_SETTINGS
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        as_of: datetime | Callable[[], datetime] | None = None,
+        settings: Settings = DEFAULT_SETTINGS,
+    ) -> None:
+        self.tables = tables if isinstance(tables, LazyTables) else LazyTables(tables)
+        self._as_of = as_of
+        self.settings = settings
+
+    @property
+    def as_of(self) -> datetime | None:
+        if callable(self._as_of):
+            self._as_of = self._as_of()
+        return self._as_of
 
     def __getattr__(self, name: str) -> DataFrame:
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
+        tables = self.__dict__.get("tables")
+        if tables is not None and name in tables:
             return tables[name]
         raise AttributeError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    @property
-    def spark(self) -> SparkSession:
-        return next(iter(self.tables.values())).sparkSession
-
 
 def observed_dates(fact_order: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Business dates the orders and their deliveries need in the calendar."""
@@ -105,7 +146,7 @@ def observed_dates(fact_order: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 
 def build_warehouse(
     staged: Mapping[str, DataFrame],
-    cutoff: datetime,
+    cutoff: datetime | Callable[[], datetime],
     src: Mapping[str, DataFrame] | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Warehouse:
@@ -113,51 +154,40 @@ def build_warehouse(
 
     ``cutoff`` stamps the stock and promotion captures and the social facts.
     ``src`` supplies every channel-stock capture for the per-day channel
-    snapshot; without it only the staged latest captures are used.
+    snapshot; without it only the staged latest captures are used.  Tables are
+    built on first use.
     """
-    dim_channel = D.channel_dimension(staged["channels"], settings)
-    dim_sku = D.sku_dimension(staged["skus"], settings)
-    dim_promotion = D.promotion_dimension(staged["promotions"])
-    dim_customer = D.customer_dimension(staged["orders"], settings)
-    fact_order = FX.build_order_fact(staged["orders"], staged["status_history"], dim_channel, settings)
-    sku_ids = staged["skus"].select("sku_id")
-    order_ids = staged["orders"].select("order_id")
-    fact_line = FX.build_order_line_fact(staged["order_lines"], order_ids, sku_ids, staged["promotions"])
-    fact_reserve = FX.build_reserve_fact(staged["reserves"], sku_ids)
-    fact_payment = FX.build_payment_fact(staged["payments"])
-    fact_event = FX.build_status_event_fact(staged["status_history"])
-    fact_social = P.build_social_orders(fact_order, dim_channel, fact_reserve, fact_payment, fact_event, cutoff, settings)
-    fact_movement = FX.build_movement_ledger(staged["movements"], sku_ids, settings)
-    inv = FX.build_inventory_snapshot(staged["skus"], cutoff, settings)
-    captures = staged["channel_stock"]
-    if src is not None:
-        captures = all_channel_captures(src, cutoff)
-    chan_inv = FX.build_channel_inventory(captures, dim_sku, dim_channel, settings)
-    promo_daily = FX.build_promotion_snapshot(staged["promotions"], cutoff, settings)
-    bridge = D.promotion_category_bridge(staged["promotion_categories"], staged["promotions"])
-    dim_date = D.calendar_dimension(dim_channel.sparkSession, observed_dates(fact_order, settings), settings)
-    return Warehouse(
-        {
-            "dim_channel": dim_channel,
-            "dim_sku": dim_sku,
-            "dim_promotion": dim_promotion,
-            "dim_customer": dim_customer,
-            "dim_date": dim_date,
-            "bridge_promotion_category": bridge,
-            "fact_order": fact_order,
-            "fact_order_line": fact_line,
-            "fact_reserve": fact_reserve,
-            "fact_payment": fact_payment,
-            "fact_status_event": fact_event,
-            "fact_social_order": fact_social,
-            "fact_movement": fact_movement,
-            "fact_inventory_daily": inv,
-            "fact_channel_inventory_daily": chan_inv,
-            "fact_promotion_daily": promo_daily,
-        },
-        as_of=cutoff,
-        settings=settings,
+    w = Warehouse({}, cutoff, settings)
+    t = w.tables
+
+    def sku_ids() -> DataFrame:
+        return staged["skus"].select("sku_id")
+
+    def order_ids() -> DataFrame:
+        return staged["orders"].select("order_id")
+
+    def captures() -> DataFrame:
+        return all_channel_captures(src, w.as_of) if src is not None else staged["channel_stock"]
+
+    t["dim_channel"] = lambda: D.channel_dimension(staged["channels"], settings)
+    t["dim_sku"] = lambda: D.sku_dimension(staged["skus"], settings)
+    t["dim_promotion"] = lambda: D.promotion_dimension(staged["promotions"])
+    t["dim_customer"] = lambda: D.customer_dimension(staged["orders"], settings)
+    t["fact_order"] = lambda: FX.build_order_fact(staged["orders"], staged["status_history"], w.dim_channel, settings)
+    t["dim_date"] = lambda: D.calendar_dimension(w.dim_channel.sparkSession, observed_dates(w.fact_order, settings), settings)
+    t["bridge_promotion_category"] = lambda: D.promotion_category_bridge(staged["promotion_categories"], staged["promotions"])
+    t["fact_order_line"] = lambda: FX.build_order_line_fact(staged["order_lines"], order_ids(), sku_ids(), staged["promotions"])
+    t["fact_reserve"] = lambda: FX.build_reserve_fact(staged["reserves"], sku_ids())
+    t["fact_payment"] = lambda: FX.build_payment_fact(staged["payments"])
+    t["fact_status_event"] = lambda: FX.build_status_event_fact(staged["status_history"])
+    t["fact_social_order"] = lambda: P.build_social_orders(
+        w.fact_order, w.dim_channel, w.fact_reserve, w.fact_payment, w.fact_status_event, w.as_of, settings
     )
+    t["fact_movement"] = lambda: FX.build_movement_ledger(staged["movements"], sku_ids(), settings)
+    t["fact_inventory_daily"] = lambda: FX.build_inventory_snapshot(staged["skus"], w.as_of, settings)
+    t["fact_channel_inventory_daily"] = lambda: FX.build_channel_inventory(captures(), w.dim_sku, w.dim_channel, settings)
+    t["fact_promotion_daily"] = lambda: FX.build_promotion_snapshot(staged["promotions"], w.as_of, settings)
+    return w
 
 
 def all_channel_captures(src: Mapping[str, DataFrame], as_of: datetime | None) -> DataFrame:
@@ -202,6 +232,6 @@ def source_warehouse(
     latest change instant (one scalar aggregate).
     """
     src = Source(spark, source_dir, cutoff)
-    at = cutoff if cutoff is not None else latest_change(src)
+    at = cutoff if cutoff is not None else (lambda: latest_change(src))
     staged = stage(src, at)
     return src, build_warehouse(staged, at, src, settings)
