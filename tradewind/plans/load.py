@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ from tradewind.sources import SOURCE_SCHEMAS, SOURCE_TABLES, Source, latest_chan
 EPOCH = datetime(1970, 1, 1)
 APPLIED = ("SUCCEEDED", "SUCCEEDED_WITH_REJECTS")
 
+
+def _utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 # Change datasets read incrementally: (dataset, watermark entity, id column of the staged rows).
 CHANGE_DATASETS: tuple[tuple[str, str, str], ...] = (
     ("orders", "orders", "order_id"),
@@ -474,7 +479,7 @@ def run_load(
     store = WarehouseStore(spark, store_root, settings)
     batch_id = batch_id or uuid.uuid4().hex
     attempt = uuid.uuid4().hex[:12]
-    created = now or datetime.utcnow()
+    created = now or _utc_now()
     led = store.ledger()
     if led is not None and led.filter((F.col("batch_id") == batch_id) & F.col("status").isin(*APPLIED)).limit(1).count():
         return batch_id, store.report(batch_id)
@@ -548,7 +553,7 @@ def run_load(
             "mode": mode,
             "cutoff": at,
             "created_at": created,
-            "finished_at": datetime.utcnow(),
+            "finished_at": _utc_now(),
             "status": status,
             "staged_counts": counts,
             "rejected_counts": {k: int(v) for k, v in reject_counts.items()},
@@ -576,7 +581,7 @@ def _fail(store: WarehouseStore, batch_id, attempt, mode, cutoff, created, messa
             "mode": mode,
             "cutoff": cutoff,
             "created_at": created,
-            "finished_at": datetime.utcnow(),
+            "finished_at": _utc_now(),
             "status": "FAILED",
             "staged_counts": {},
             "rejected_counts": {},
