@@ -368,6 +368,23 @@ class LoadFailed(RuntimeError):
     """A batch failed a fatal check; nothing was applied."""
 
 
+# One row per load attempt; written last, so a row marks a finished attempt.
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("cutoff", T.TimestampNTZType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("staged_counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("rejected_counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("error_text", T.StringType()),
+    ]
+)
+
+
 class WarehouseStore:
     """A warehouse kept as Parquet folders under one root on shared storage."""
 
@@ -390,7 +407,16 @@ class WarehouseStore:
         path = self._path("etl", "load_batch")
         if not self._exists(path):
             return None
-        return self.spark.read.parquet(path)
+        # The explicit schema keeps batch and attempt ids as text: partition
+        # discovery would read a hex id such as "4113501730e5" as a number.
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+    def read_batches(self, path: str) -> DataFrame:
+        """All batch folders under ``path``, with batch and attempt ids kept as text."""
+        found = self.spark.read.parquet(path).schema
+        ids = {"batch_id", "attempt"}
+        fields = [T.StructField(f.name, T.StringType()) if f.name in ids else f for f in found.fields]
+        return self.spark.read.schema(T.StructType(fields)).parquet(path)
 
     def applied_batches(self) -> list:
         """Ledger rows of applied batches, newest first (control rows only)."""
@@ -427,21 +453,7 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
     def append_ledger(self, row: dict) -> None:
-        schema = T.StructType(
-            [
-                T.StructField("batch_id", T.StringType()),
-                T.StructField("attempt", T.StringType()),
-                T.StructField("mode", T.StringType()),
-                T.StructField("cutoff", T.TimestampNTZType()),
-                T.StructField("created_at", T.TimestampNTZType()),
-                T.StructField("finished_at", T.TimestampNTZType()),
-                T.StructField("status", T.StringType()),
-                T.StructField("staged_counts", T.MapType(T.StringType(), T.LongType())),
-                T.StructField("rejected_counts", T.MapType(T.StringType(), T.LongType())),
-                T.StructField("error_text", T.StringType()),
-            ]
-        )
-        df = self.spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
+        df = self.spark.createDataFrame([tuple(row.get(f.name) for f in LEDGER_SCHEMA.fields)], LEDGER_SCHEMA)
         df.coalesce(1).write.mode("errorifexists").parquet(self._part("etl", "load_batch", row["batch_id"], row["attempt"]))
 
     def report(self, batch_id: str) -> DataFrame:
@@ -605,7 +617,7 @@ def expired_staging(store: WarehouseStore, now: datetime, days: int | None = Non
 
 def staged_rows(store: WarehouseStore, dataset: str, now: datetime) -> DataFrame:
     """Staged rows of a dataset across batches, less those of expired batches."""
-    df = store.spark.read.parquet(store._path("stg", dataset))
+    df = store.read_batches(store._path("stg", dataset))
     return df.join(expired_staging(store, now), "batch_id", "left_anti")
 
 
