@@ -11,6 +11,7 @@ from tradewind.functions.columns import (
     norm_status,
     ts_lit,
 )
+from tradewind.functions.joins import bounded_broadcast, within_rows
 from tradewind.functions.merge import first_by_key, latest_by, latest_by_agg, upsert
 
 __all__ = [
@@ -27,4 +28,6 @@ __all__ = [
     "latest_by",
     "latest_by_agg",
     "upsert",
+    "bounded_broadcast",
+    "within_rows",
 ]

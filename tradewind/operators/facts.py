@@ -11,7 +11,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions import business_date, date_key, latest_by, norm_code, norm_status, ts_lit, upsert
+from tradewind.functions import (
+    bounded_broadcast,
+    business_date,
+    date_key,
+    latest_by,
+    norm_code,
+    norm_status,
+    ts_lit,
+    upsert,
+)
 from tradewind.settings import DEFAULT_SETTINGS, Settings
 
 ORDER_FACT_COLUMNS = [
@@ -30,16 +39,16 @@ def _key_of(ts, settings: Settings):
 def channel_flags(channel_dim: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per channel id: its normalised code and whether it is the point-of-sale or a social channel.
 
-    The channel dimension is one row per channel of a fixed list, so it is broadcast.
+    The channel dimension is one row per channel, so it is broadcast while it stays
+    within ``settings.broadcast_max_rows``.
     """
     code = norm_code("channel_code")
-    return F.broadcast(
-        channel_dim.select(
-            F.col("channel_id").alias("__ch_id"),
-            code.isin(*settings.pos_codes).alias("__is_pos"),
-            code.isin(*settings.social_codes).alias("__is_social"),
-        )
+    flags = channel_dim.select(
+        F.col("channel_id").alias("__ch_id"),
+        code.isin(*settings.pos_codes).alias("__is_pos"),
+        code.isin(*settings.social_codes).alias("__is_social"),
     )
+    return bounded_broadcast(flags, settings.broadcast_max_rows, sized=channel_dim)
 
 
 def history_delivery_candidates(history: DataFrame) -> DataFrame:
@@ -339,7 +348,8 @@ def build_channel_inventory(
     d = business_date("captured_at", settings.zone)
     rows = captures.withColumn("business_date", d).withColumn("date_key", date_key(d))
     skus = sku_dim.filter(F.col("sku_id") != 0).select("sku_id")
-    chans = F.broadcast(channel_dim.filter(F.col("channel_id") != 0).select("channel_id"))
+    chans = channel_dim.filter(F.col("channel_id") != 0).select("channel_id")
+    chans = bounded_broadcast(chans, settings.broadcast_max_rows, sized=channel_dim)
     rows = rows.join(skus, "sku_id", "left_semi").join(chans, "channel_id", "left_semi")
     latest = latest_by(rows, ["date_key", "sku_id", "channel_id"], [F.col("captured_at").desc()])
     return latest.select(

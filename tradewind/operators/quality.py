@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewind.functions import latest_by, ts_lit
+from tradewind.functions import bounded_broadcast, latest_by, ts_lit
 from tradewind.sources.schemas import SOURCE_SCHEMAS
 
 # Columns each staged dataset requires to be filled.
@@ -240,11 +240,15 @@ def orphan_keys(src: Mapping[str, DataFrame], references=REFERENCES, copy_keys=C
     return out
 
 
-def reject_channel_stock(channel_stock: DataFrame, sku_ids: DataFrame, channel_ids: DataFrame) -> DataFrame:
+def reject_channel_stock(
+    channel_stock: DataFrame, sku_ids: DataFrame, channel_ids: DataFrame, broadcast_max_rows: int = 100_000
+) -> DataFrame:
     """One reject per SKU having a staged pair whose SKU or channel is unknown;
-    the payload is its lowest such channel."""
+    the payload is its lowest such channel. The channel ids are broadcast while
+    they stay within ``broadcast_max_rows``."""
     s = sku_ids.select(F.col("sku_id").alias("__sid")).distinct()
-    c = F.broadcast(channel_ids.select(F.col("channel_id").alias("__cid")).distinct())
+    c = channel_ids.select(F.col("channel_id").alias("__cid")).distinct()
+    c = bounded_broadcast(c, broadcast_max_rows, sized=channel_ids)
     j = channel_stock.select("sku_id", "channel_id").join(s, F.col("sku_id") == F.col("__sid"), "left").join(
         c, F.col("channel_id") == F.col("__cid"), "left"
     )

@@ -297,7 +297,7 @@ def apply_batch(
         chan_ids = state.dim_channel.filter(F.col("channel_id") != 0).select("channel_id").unionByName(chan_ids)
     lines_rej = FX.reject_order_lines(staged["order_lines"], known_orders, known_skus)
     mov_rej = FX.reject_movements(staged["movements"], known_skus)
-    stock_rej = Q.reject_channel_stock(staged["channel_stock"], known_skus, chan_ids)
+    stock_rej = Q.reject_channel_stock(staged["channel_stock"], known_skus, chan_ids, settings.broadcast_max_rows)
     rejects = _rejects_frame(lines_rej, mov_rej, stock_rej)
 
     if state is None:

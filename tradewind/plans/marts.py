@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions import business_date, date_key, date_of_key, latest_by, money_sum, norm_status
+from tradewind.functions import (
+    bounded_broadcast,
+    business_date,
+    date_key,
+    date_of_key,
+    latest_by,
+    money_sum,
+    norm_status,
+)
 from tradewind.functions.columns import MONEY
 from tradewind.plans.warehouse import Warehouse
 
@@ -31,8 +39,10 @@ def _sum_if(cond: Column, col: str = "total_amount") -> Column:
 
 
 def channel_labels(dw: Warehouse) -> DataFrame:
-    """Channel code and name per channel key; a fixed, tiny list that is broadcast."""
-    return F.broadcast(dw.dim_channel.select("channel_id", "channel_code", "channel_name"))
+    """Channel code and name per channel key, broadcast while the channel list stays
+    within its row bound."""
+    labels = dw.dim_channel.select("channel_id", "channel_code", "channel_name")
+    return bounded_broadcast(labels, dw.settings.broadcast_max_rows, sized=dw.dim_channel)
 
 
 def with_channel(df: DataFrame, dw: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions import business_date, money_sum, norm_code, norm_status
+from tradewind.functions import bounded_broadcast, business_date, money_sum, norm_code, norm_status
 from tradewind.plans import marts as M
 from tradewind.plans.warehouse import Warehouse
 from tradewind.settings import DEFAULT_SETTINGS, Settings
@@ -30,7 +30,8 @@ def expected_orders(src: Mapping[str, DataFrame], settings: Settings = DEFAULT_S
     cur = o.groupBy("id").agg(F.max_by(F.struct(*[c for c in o.columns if c != "id"]), F.col("updated_at")).alias("r")).select(
         "id", "r.*"
     )
-    ch = F.broadcast(src["sales_channels"].select(F.col("sales_id").alias("__ch"), F.col("code").alias("__code")))
+    ch = src["sales_channels"].select(F.col("sales_id").alias("__ch"), F.col("code").alias("__code"))
+    ch = bounded_broadcast(ch, settings.broadcast_max_rows, sized=src["sales_channels"])
     st = norm_status("new_status")
     hist = src["order_status_history"].groupBy(F.col("orders_id").alias("__hid")).agg(
         F.min(F.when(st == "delivered", F.col("created_at"))).alias("__dlv"),

@@ -12,6 +12,9 @@ class Settings:
     zone: str = "Asia/Bangkok"
     # Incremental extracts re-read this many minutes before the stored watermark.
     overlap_minutes: int = 5
+    # A lookup table (such as the sales-channel list) is broadcast to a join only
+    # when it holds at most this many rows; a larger one is shuffle-joined.
+    broadcast_max_rows: int = 100_000
     # Staged rows of finished batches are kept this many days.
     staging_retention_days: int = 30
     # Channel codes after trimming and upper-casing.

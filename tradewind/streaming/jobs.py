@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewind.functions import business_date, date_key, money_sum, norm_status
+from tradewind.functions import bounded_broadcast, business_date, date_key, money_sum, norm_status
 from tradewind.functions.columns import MONEY
 from tradewind.settings import DEFAULT_SETTINGS, Settings
 from tradewind.sources import SOURCE_SCHEMAS
@@ -123,7 +123,7 @@ def order_state_aggregate(changes: DataFrame) -> DataFrame:
 
 
 def _booked_contributions(orders: DataFrame, channels: DataFrame, sign: int, settings: Settings) -> DataFrame:
-    ch = F.broadcast(channels.select(F.col("sales_id").alias("__ch")))
+    ch = bounded_broadcast(channels.select(F.col("sales_id").alias("__ch")), settings.broadcast_max_rows, sized=channels)
     o = orders.join(ch, F.col("sales_channels_sales_id") == F.col("__ch"), "left")
     st = norm_status("status")
     live = F.col("deleted_at").isNull()
