@@ -135,3 +135,19 @@ def test_hard_deleted_order_is_tombstoned_with_its_lines(spark, scratch_dir):
     L.run_load(spark, first, store, "full", T0 + 2 * H, now=datetime(2026, 2, 3))
     dw = L.WarehouseStore(spark, store).current()
     assert dw.fact_order.filter(F.col("order_id") == 2).collect()[0]["is_deleted"]
+
+
+@pytest.mark.parametrize("mart", ["sales_daily", "social_order_action", "sales_sku_daily"])
+def test_marts_read_the_same_from_a_stored_warehouse(spark, sample_dir, scratch_dir, mart):
+    """A mart over a stored full load equals the same mart built straight from the source."""
+    from tradewind.plans import marts as M
+    from tradewind.plans.warehouse import source_warehouse
+
+    cutoff = datetime(2100, 1, 1)
+    store = os.path.join(scratch_dir, "store")
+    L.run_load(spark, sample_dir, store, "full", cutoff)
+    stored = getattr(M, mart)(L.WarehouseStore(spark, store).current())
+    built = getattr(M, mart)(source_warehouse(spark, sample_dir, cutoff)[1])
+    assert stored.count() > 0
+    assert stored.exceptAll(built).count() == 0
+    assert built.exceptAll(stored.select(*built.columns)).count() == 0
