@@ -17,7 +17,7 @@ changes nothing; a failed one may be rerun.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
@@ -47,6 +47,27 @@ EPOCH = datetime(1970, 1, 1)
 APPLIED = ("SUCCEEDED", "SUCCEEDED_WITH_REJECTS")
 
 
+# Warehouse tables in the order a load finishes them: each after every table it is
+# built from, so it can read them from storage.
+LOAD_ORDER: tuple[str, ...] = (
+    "dim_channel",
+    "dim_sku",
+    "dim_promotion",
+    "dim_customer",
+    "fact_order",
+    "dim_date",
+    "bridge_promotion_category",
+    "fact_order_line",
+    "fact_reserve",
+    "fact_payment",
+    "fact_status_event",
+    "fact_social_order",
+    "fact_movement",
+    "fact_inventory_daily",
+    "fact_channel_inventory_daily",
+    "fact_promotion_daily",
+)
+
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
@@ -276,9 +297,15 @@ def apply_batch(
     order_ids: DataFrame,
     admission: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> BatchResult:
     """Next warehouse state from the stored state and one staged batch.
 
+    ``keep(name, table)`` may store a finished table and return it read back.  It
+    is called as soon as each table is final, in ``LOAD_ORDER``, so the tables built
+    from it (the social facts and the date dimension read the order fact, for
+    example) read the stored copy instead of recomputing its plan.
+
     Order of work: dimensions and promotion snapshots; orders with their derived
     delivery, then late delivery events; reserves, payments, events; lines that pass
     the reject check; tombstones from admitted id snapshots; movements and stock
@@ -300,25 +327,30 @@ def apply_batch(
     stock_rej = Q.reject_channel_stock(staged["channel_stock"], known_skus, chan_ids, settings.broadcast_max_rows)
     rejects = _rejects_frame(lines_rej, mov_rej, stock_rej)
 
+    keep = keep or (lambda name, df: df)
+
     if state is None:
         dw = build_warehouse(staged, cutoff, None, settings)
-        t = dict(dw.tables)
-        t["fact_channel_inventory_daily"] = FX.build_channel_inventory(captures, t["dim_sku"], t["dim_channel"], settings)
+        t = dw.tables
+        t["fact_channel_inventory_daily"] = lambda: FX.build_channel_inventory(captures, dw.dim_sku, dw.dim_channel, settings)
         if not admitted.get("promotion_pairs", True):
             t["bridge_promotion_category"] = t["bridge_promotion_category"].limit(0)
-        return BatchResult(Warehouse(t, cutoff, settings), rejects, admission)
+        for name in LOAD_ORDER:
+            t[name] = keep(name, t[name])
+        return BatchResult(dw, rejects, admission)
 
     t = dict(state.tables)
     dim_channel = D.merge_dimension(t["dim_channel"], D.channel_dimension(staged["channels"], settings).filter("channel_id != 0"), "channel_id")
-    dim_sku = D.merge_dimension(t["dim_sku"], D.sku_dimension(staged["skus"], settings).filter("sku_id != 0"), "sku_id")
-    dim_promotion = D.merge_dimension(t["dim_promotion"], D.promotion_dimension(staged["promotions"]), "promotion_id")
+    dim_channel = keep("dim_channel", dim_channel)
+    dim_sku = keep("dim_sku", D.merge_dimension(t["dim_sku"], D.sku_dimension(staged["skus"], settings).filter("sku_id != 0"), "sku_id"))
+    dim_promotion = keep("dim_promotion", D.merge_dimension(t["dim_promotion"], D.promotion_dimension(staged["promotions"]), "promotion_id"))
     promo_daily = FX.merge_snapshot(
         t["fact_promotion_daily"], FX.build_promotion_snapshot(staged["promotions"], cutoff, settings), ["snapshot_date_key", "promotion_id"]
     )
     bridge = D.resolve_late_promotions(t["bridge_promotion_category"], dim_promotion)
     if admitted.get("promotion_pairs"):
         bridge = D.sync_promotion_categories(bridge, staged["promotion_categories"], dim_promotion)
-    dim_customer = D.merge_customers(t["dim_customer"], staged["orders"])
+    dim_customer = keep("dim_customer", D.merge_customers(t["dim_customer"], staged["orders"]))
     incoming_orders = FX.build_order_fact(staged["orders"], staged["status_history"], dim_channel, settings)
     fact_order = FX.merge_orders(t["fact_order"], incoming_orders, settings)
     fact_order = FX.apply_late_delivery(fact_order, staged["status_history"], dim_channel, settings)
@@ -333,6 +365,7 @@ def apply_batch(
         fact_line = FX.tombstone_lines(fact_line, line_ids, cutoff)
     if admitted.get("order_ids"):
         fact_order, fact_line, social = FX.tombstone_orders(fact_order, fact_line, social, order_ids, cutoff)
+    fact_order = keep("fact_order", fact_order)
     fact_movement = FX.append_movements(t["fact_movement"], FX.build_movement_ledger(staged["movements"], known_skus, settings))
     inv = FX.merge_snapshot(t["fact_inventory_daily"], FX.build_inventory_snapshot(staged["skus"], cutoff, settings), ["date_key", "sku_id"])
     chan_inv = FX.merge_snapshot(
@@ -340,9 +373,18 @@ def apply_batch(
         FX.build_channel_inventory(captures, dim_sku, dim_channel, settings),
         ["date_key", "sku_id", "channel_id"],
     )
+    dim_date = keep("dim_date", D.calendar_dimension(dim_channel.sparkSession, observed_dates(fact_order, settings), settings))
+    bridge = keep("bridge_promotion_category", bridge)
+    fact_line = keep("fact_order_line", fact_line)
+    fact_reserve = keep("fact_reserve", fact_reserve)
+    fact_payment = keep("fact_payment", fact_payment)
+    fact_event = keep("fact_status_event", fact_event)
     recomputed = P.build_social_orders(fact_order, dim_channel, fact_reserve, fact_payment, fact_event, cutoff, settings)
-    social = P.merge_social_orders(social, recomputed)
-    dim_date = D.calendar_dimension(dim_channel.sparkSession, observed_dates(fact_order, settings), settings)
+    social = keep("fact_social_order", P.merge_social_orders(social, recomputed))
+    fact_movement = keep("fact_movement", fact_movement)
+    inv = keep("fact_inventory_daily", inv)
+    chan_inv = keep("fact_channel_inventory_daily", chan_inv)
+    promo_daily = keep("fact_promotion_daily", promo_daily)
     new_t = {
         "dim_channel": dim_channel,
         "dim_sku": dim_sku,
@@ -544,7 +586,13 @@ def run_load(
     }
     admission = admit_snapshots(spark, markers, sizes, at, created)
     captures = all_channel_captures(src, at)
-    result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings)
+    kept: set[str] = set()
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        kept.add(name)
+        return store.write("tables", name, batch_id, attempt, table)
+
+    result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings, keep)
     rejects = store.write("etl", "rejected_row", batch_id, attempt, result.rejects.select(*[f.name for f in REJECT_SCHEMA.fields]))
     reject_counts = {
         ds: n
@@ -553,7 +601,8 @@ def run_load(
         )
     }
     for name in WAREHOUSE_TABLES:
-        store.write("tables", name, batch_id, attempt, result.warehouse[name])
+        if name not in kept:
+            store.write("tables", name, batch_id, attempt, result.warehouse[name])
     new_wm = advance_watermarks(wm, compute_watermarks(staged, src, reject_counts))
     store.write("etl", "watermark", batch_id, attempt, new_wm)
     store.write("etl", "snapshot_state", batch_id, attempt, advance_snapshot_state(spark, markers, admission, at, created))
