@@ -594,12 +594,8 @@ def run_load(
 
     result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings, keep)
     rejects = store.write("etl", "rejected_row", batch_id, attempt, result.rejects.select(*[f.name for f in REJECT_SCHEMA.fields]))
-    reject_counts = {
-        ds: n
-        for ds, n in (
-            (ds, rejects.filter(F.col("entity_name") == ent).count()) for ds, ent in REJECTING_DATASETS.items()
-        )
-    }
+    per_entity = {r["entity_name"]: int(r["n"]) for r in rejects.groupBy("entity_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    reject_counts = {ds: per_entity.get(ent, 0) for ds, ent in REJECTING_DATASETS.items()}
     for name in WAREHOUSE_TABLES:
         if name not in kept:
             store.write("tables", name, batch_id, attempt, result.warehouse[name])
