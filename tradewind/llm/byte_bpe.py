@@ -22,12 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.pretokens import Remembered, split_pre_tokens
+from tradewind.llm.pretokens import SPLIT_PATTERN, Remembered, split_pre_tokens
 
-#: The split pattern published with the rank files.
-SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
 

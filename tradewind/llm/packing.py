@@ -14,9 +14,9 @@ padded to the window.
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from tradewind.llm.pretokens import Remembered, load_tokenizer, split_pre_tokens
 
 #: Windows between two chosen ends, at most.
-RUN = 3
+RUN = 2
 #: Penalties, in tokens of padding, for a cut at a sentence end and within a sentence.
 SENTENCE_CUT = 2
 INNER_CUT = 6
 #: Tokens that are planned at once.  The last, unfinished window moves on to the next block.
 BLOCK = 1 << 20
+INFINITE = float("inf")
 _ID = np.dtype("<u4")
 
 PIECE_SCHEMA = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -43,11 +44,15 @@ class _Encoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = load_tokenizer(path)
-        self._bytes = Remembered(lambda p: np.array(self._tokenizer.ids(p), _ID).tobytes())
+        self._bytes = Remembered(self._bytes_of)
         library = self._tokenizer.library
         tokens = (library.id_to_token(i) or "" for i in range(library.get_vocab_size()))
         self.ends_sentence = np.array([t.endswith((".", "!", "?", "Ċ")) for t in tokens])
 
+    def _bytes_of(self, pre_token: str) -> bytes:
+        ids = self._tokenizer.ids(pre_token)
+        return pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         parts = []
         for i, segment in enumerate(self._tokenizer.segments(text)):
@@ -77,30 +82,38 @@ def plan_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, last: bool)
         for j in np.flatnonzero((ends[found] == ends - size) & (ends >= size)):
             exact.setdefault(int(j), []).append(int(found[j]))
     cost, reach, came = [0.0] * n, [0.0] * n, [0] * n  # reach: cost plus position
-    queues = [deque() for _ in range(RUN)]
-    entered = [0] * RUN
+    # A queue per run length: ends whose reach ascends, from ``head`` on.
+    queues, heads, entered = [[] for _ in range(RUN)], [0] * RUN, [0] * RUN
+    runs = [(k, k * window, k * INNER_CUT + (k + 1) * window) for k in range(RUN)]
     for j in range(1, n):
-        here, best, source = at[j], float("inf"), 0
-        for k, queue in enumerate(queues):
-            nearest = here - k * window
-            i = entered[k]
-            while i < j and at[i] < nearest:
-                while queue and reach[queue[-1]] >= reach[i]:
+        here, best, source = at[j], INFINITE, 0
+        for k, full, price_of_run in runs:
+            queue, head, i = queues[k], heads[k], entered[k]
+            nearest = here - full
+            while at[i] < nearest:
+                value = reach[i]
+                while len(queue) > head and reach[queue[-1]] >= value:
                     queue.pop()
                 queue.append(i)
                 i += 1
             entered[k] = i
-            while queue and at[queue[0]] < nearest - window:
-                queue.popleft()
-            if queue:
-                price_here = reach[queue[0]] + k * INNER_CUT + (k + 1) * window - here
-                if price_here < best:
-                    best, source = price_here, queue[0]
-        for i in exact.get(j, ()):
-            if cost[i] < best:
-                best, source = cost[i], i
-        cost[j] = best + price[j]
-        reach[j] = cost[j] + here
+            if len(queue) > head:
+                nearest -= window
+                while at[queue[head]] < nearest:
+                    head += 1
+                heads[k] = head
+                value = reach[queue[head]] + price_of_run
+                if value < best:
+                    best, source = value, queue[head]
+            else:
+                break  # longer runs have nothing in reach either
+        best -= here
+        if j in exact:
+            for i in exact[j]:
+                if cost[i] < best:
+                    best, source = cost[i], i
+        cost[j] = best = best + price[j]
+        reach[j] = best + here
         came[j] = source
     j = n - 1
     if not last:

@@ -50,6 +50,23 @@ class Remembered(dict):
         return value
 
 
+#: The split pattern of byte-level BPE, as published with the vocabularies.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
+
+
+def _byte_of() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes follow from
+    character 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the setting TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -76,11 +93,31 @@ class ByteLevelTokenizer:
             raise ValueError(f"{path} has added tokens that take in their surroundings")
         self.special = {t["content"]: t["id"] for t in added}
         strings = sorted(self.special, key=len, reverse=True)
+        self.ids = self._fast_ids(spec["model"]) or self._library_ids
         self._cut = re.compile("(" + "|".join(map(re.escape, strings)) + ")") if strings else None
 
-    def ids(self, pre_token: str) -> list[int]:
+    def _library_ids(self, pre_token: str) -> list[int]:
         return self.library.encode(pre_token, add_special_tokens=False).ids
 
+    def _fast_ids(self, model: dict) -> Callable[[str], list[int]] | None:
+        """Encoding by merge ranks, which is several times faster for short strings.
+
+        Only for vocabularies whose ids follow the order of their merges; those give the
+        same ids either way.
+        """
+        import tiktoken
+
+        vocabulary = {t: i for t, i in model["vocab"].items() if t not in self.special}
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        merged = [vocabulary.get("".join(pair), -1) for pair in pairs]
+        if any(a >= b for a, b in zip(merged, merged[1:], strict=False)) or len(merged) + 256 != len(vocabulary):
+            return None
+        byte = _byte_of()
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+        return tiktoken.Encoding(
+            "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+
     def segments(self, text: str) -> list[str]:
         """Ordinary text at even places, special strings at odd ones."""
         return self._cut.split(text) if self._cut else [text]
