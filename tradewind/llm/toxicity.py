@@ -156,12 +156,15 @@ def fit_toxicity(
     changes *= fairness / max(1, pairs)
     balance = np.where(marks, 0.5 / marks.mean(), 0.5 / (~marks).mean())
     weights, bias, speed = np.zeros(len(names)), 0.0, np.zeros(len(names))
-    rate = 1.0 / (0.25 * float((inputs**2).sum(axis=1).mean()) + 2 * np.abs(changes).sum(axis=1).max() + 1)
+    # Gradient steps scaled by a bound on the curvature, in which the penalty enters exactly.
+    curvature = 0.25 * float(np.vdot(inputs, inputs)) / len(texts) + 0.25
+    scaled = np.linalg.inv((curvature + 1e-4) * np.eye(len(names)) + changes)
     for _ in range(steps):
         miss = balance * (1 / (1 + np.exp(-np.clip(inputs @ weights + bias, -30, 30))) - marks)
-        speed = 0.9 * speed - rate * (inputs.T @ miss / len(rows) + changes @ weights + 1e-4 * weights)
+        gradient = inputs.T @ miss / len(texts) + changes @ weights + 1e-4 * weights
+        speed = 0.9 * speed - scaled @ gradient
         weights += speed
-        bias -= rate * miss.mean()
+        bias -= miss.mean() / curvature
     share = min(max(toxic_share, 0.01), 0.99)
     kept = {f: float(w) for f, w in zip(names, weights, strict=True) if abs(w) > 1e-6}
     return ToxicityModel(kept, float(bias + np.log(share / (1 - share))))
