@@ -144,13 +144,6 @@ def merge_customers(current: DataFrame, staged_orders: DataFrame) -> DataFrame:
     return upsert(current, customer_versions(staged_orders), "customer_id", "source_updated_at")
 
 
-def repoint_customers(fact_order: DataFrame, customers: DataFrame) -> DataFrame:
-    """Point each stored order at its buyer's customer key (0 when unknown)."""
-    known = customers.select(F.col("customer_id").alias("__cid"))
-    j = fact_order.join(known, fact_order["buyer_id"] == known["__cid"], "left")
-    return j.withColumn("customer_id", F.coalesce(F.col("__cid"), F.lit(0).cast("bigint"))).drop("__cid")
-
-
 def calendar_dimension(
     spark: SparkSession,
     observed_dates: DataFrame | None = None,
@@ -194,10 +187,6 @@ def with_business_date(df: DataFrame, ts: str, prefix: str, settings: Settings =
     return df.withColumn(f"{prefix}business_date", d).withColumn(f"{prefix}date_key", date_key(d))
 
 
-def unknown_version_lit(settings: Settings = DEFAULT_SETTINGS):
-    return ts_lit(settings.unknown_version)
-
-
 def promotion_category_bridge(pairs: DataFrame, promotions: DataFrame) -> DataFrame:
     """Bridge built from one admitted pair snapshot on an empty bridge: every listed pair is current."""
     known = promotions.select(F.col("promotion_id").alias("__pid")).distinct()
@@ -240,10 +229,3 @@ def resolve_late_promotions(df: DataFrame, promotions: DataFrame, id_col: str =
     return j.withColumn(
         "promotion_known", F.coalesce(F.col("promotion_known"), F.lit(False)) | F.col("__pid").isNotNull()
     ).drop("__pid")
-
-
-def stamp(df: DataFrame, **values: datetime | str) -> DataFrame:
-    """Add constant columns (batch id, capture time) to a staged dataset."""
-    for k, v in values.items():
-        df = df.withColumn(k, ts_lit(v) if isinstance(v, datetime) else F.lit(v))
-    return df

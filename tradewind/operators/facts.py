@@ -121,49 +121,41 @@ def build_order_fact(
 def merge_orders(current: DataFrame, incoming: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Fold new order fact rows into stored ones.
 
-    An incoming row replaces a stored one only with an equal or newer version, and
-    then the earliest delivery and return times survive, the delivery date key
-    follows the surviving time, and a HISTORY label is sticky.
+    Per order the newest version holds, an incoming one also at equal age.  When it
+    replaces a stored row, evidence is not lost: the earliest known delivery and return
+    count, and delivery stays labelled as seen in the history once it was.
     """
-    c = current.select(*[F.col(x).alias(f"c_{x}") for x in ORDER_FACT_COLUMNS])
-    n = incoming.select(*[F.col(x).alias(f"n_{x}") for x in ORDER_FACT_COLUMNS])
-    j = c.join(n, F.col("c_order_id") == F.col("n_order_id"), "full_outer")
-    take_new = F.col("n_order_id").isNotNull() & (
-        F.col("c_order_id").isNull() | (F.col("n_source_updated_at") >= F.col("c_source_updated_at"))
+    versions = current.select(*ORDER_FACT_COLUMNS, F.lit(0).alias("arrival")).unionByName(
+        incoming.select(*ORDER_FACT_COLUMNS, F.lit(1).alias("arrival"))
     )
-    both = F.col("c_order_id").isNotNull() & F.col("n_order_id").isNotNull()
-
-    def pick(x):
-        return F.when(take_new, F.col(f"n_{x}")).otherwise(F.col(f"c_{x}"))
-
-    cd, nd = F.col("c_delivered_at"), F.col("n_delivered_at")
-    merged_delivered = F.when(cd.isNull(), nd).when(nd.isNull(), cd).otherwise(F.least(cd, nd))
-    merged_key = (
-        F.when(cd.isNull(), F.col("n_delivered_date_key"))
-        .when(nd.isNull(), F.col("c_delivered_date_key"))
-        .when(nd < cd, F.col("n_delivered_date_key"))
-        .otherwise(F.col("c_delivered_date_key"))
+    # The newest version last; a stale incoming row sorts first and is then left out.
+    rows = versions.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("source_updated_at", "arrival", F.struct(*ORDER_FACT_COLUMNS).alias("row")))).alias("v")
     )
-    merged_source = (
-        F.when(F.col("n_delivery_timestamp_source") == settings.history_source, F.lit(settings.history_source))
-        .when(F.col("c_delivery_timestamp_source").isNull(), F.col("n_delivery_timestamp_source"))
-        .otherwise(F.col("c_delivery_timestamp_source"))
-    )
-    cr, nr = F.col("c_return_received_at"), F.col("n_return_received_at")
-    merged_return = F.when(cr.isNull(), nr).when(nr.isNull(), cr).otherwise(F.least(cr, nr))
-    special = {
-        "delivered_at": merged_delivered,
-        "delivered_date_key": merged_key,
-        "delivery_timestamp_source": merged_source,
-        "return_received_at": merged_return,
+    newest, other = F.element_at("v", -1), F.col("v")[0]["row"]
+    row = newest["row"]
+    evidence = newest["arrival"] == 1  # else the stored row stays as it is
+    delivered = F.when(evidence, F.least(row["delivered_at"], other["delivered_at"])).otherwise(row["delivered_at"])
+    seen = F.lit(settings.history_source)
+    label = F.when(
+        evidence & ((row["delivery_timestamp_source"] == seen) | (other["delivery_timestamp_source"] == seen)), seen
+    ).otherwise(F.when(evidence, F.coalesce(other["delivery_timestamp_source"], row["delivery_timestamp_source"])).otherwise(row["delivery_timestamp_source"]))
+    merged = {
+        "delivered_at": delivered,
+        "delivered_date_key": _key_of(delivered, settings),
+        "delivery_timestamp_source": label,
+        "return_received_at": F.when(evidence, F.least(row["return_received_at"], other["return_received_at"])).otherwise(
+            row["return_received_at"]
+        ),
     }
-    cols = []
-    for x in ORDER_FACT_COLUMNS:
-        if x in special:
-            cols.append(F.when(take_new & both, special[x]).otherwise(pick(x)).alias(x))
-        else:
-            cols.append(pick(x).alias(x))
-    return j.select(*cols)
+    return rows.select(*[merged.get(c, row[c]).alias(c) for c in ORDER_FACT_COLUMNS])
+
+
+def apply_late_receipts(fact_order: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Give stored orders the return receipts that arrived after them; the earliest counts."""
+    late = receipts.select("order_id", F.col("return_received_at").alias("__received_at"))
+    first = F.least("return_received_at", "__received_at")
+    return fact_order.join(late, "order_id", "left").withColumn("return_received_at", first).select(*ORDER_FACT_COLUMNS)
 
 
 def apply_late_delivery(

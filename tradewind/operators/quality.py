@@ -124,25 +124,6 @@ def schema_conformance(
     return spark.createDataFrame(rows, schema)
 
 
-def conform_table(df: DataFrame, contract: T.StructType, table: str = "") -> DataFrame:
-    """Refuse a table that lacks a contract column or stores a zone-less time with a
-    zone; otherwise select the contract's columns cast to the declared types, keeping
-    extra columns after them."""
-    found = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
-    for f in contract.fields:
-        ft = found.get(f.name)
-        if ft is None:
-            problems.append(f"{f.name}: missing")
-        elif isinstance(f.dataType, T.TimestampNTZType) and isinstance(ft, T.TimestampType):
-            problems.append(f"{f.name}: time stored with a zone")
-    if problems:
-        raise ContractError(f"{table or 'table'} breaks its contract: " + "; ".join(problems))
-    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.fields]
-    extra = [F.col(c) for c in df.columns if c not in {f.name for f in contract.fields}]
-    return df.select(*declared, *extra)
-
-
 def null_violations(src: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
     """NULL counts of every required column, repeats included: one aggregate per table."""
     parts = []
@@ -182,6 +163,21 @@ def duplicate_keys(src: Mapping[str, DataFrame], ids: Mapping[str, tuple[str, st
     return out
 
 
+def repeated_keys(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Staged catalog datasets in which a key repeats, with the number of such keys.
+
+    A repeated key would multiply rows in every join with the dimension.
+    """
+    keys = {"channels": "channel_id", "skus": "sku_id", "promotions": "promotion_id"}
+    parts = [
+        staged[dataset].groupBy(key).count().filter("count > 1").agg(F.count(F.lit(1)).alias("repeated")).select(
+            F.lit(dataset).alias("dataset"), "repeated"
+        )
+        for dataset, key in keys.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).filter("repeated > 0")
+
+
 def rule_violations(channels: DataFrame) -> DataFrame:
     """The load's fatal rule: every sales channel, deleted ones too, needs a non-blank code.
 

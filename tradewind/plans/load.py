@@ -42,6 +42,7 @@ from tradewind.plans.warehouse import (
 )
 from tradewind.settings import DEFAULT_SETTINGS, Settings
 from tradewind.sources import SOURCE_SCHEMAS, SOURCE_TABLES, Source, latest_change
+from tradewind.sources.tables import CHANGE_COLUMN
 
 EPOCH = datetime(1970, 1, 1)
 APPLIED = ("SUCCEEDED", "SUCCEEDED_WITH_REJECTS")
@@ -118,16 +119,6 @@ def change_time(dataset: str, df: DataFrame):
     return F.col("movement_at") if dataset == "movements" else F.col("changed_at")
 
 
-def source_change_time(src: Mapping[str, DataFrame], dataset: str) -> DataFrame:
-    """(id, change time) of the staged rows of an entity, as the extraction cursor sees them.
-
-    Orders use the order row's own ``updated_at``; the others their staged change time.
-    """
-    if dataset == "orders":
-        return src["shop_orders"].select(F.col("id").cast("bigint").alias("id"), F.col("updated_at").alias("t"))
-    raise KeyError(dataset)
-
-
 def keyset_window(df: DataFrame, ts: str, id_col: str, start: datetime, cursor_id: int, cutoff: datetime) -> DataFrame:
     """Rows after the (time, id) cursor and at or before the cutoff.
 
@@ -158,6 +149,48 @@ def incremental_orders_window(
     return keyset_window(orders, "updated_at", "id", start, cid, cutoff)
 
 
+#: Source table and columns of each change dataset whose changes carry its own time.
+WINDOWED_TABLES = {
+    "order_lines": "order_details",
+    "reserves": "facebook_reserves",
+    "payments": "payment_transactions",
+    "movements": "inventory_movements",
+}
+#: Source table, key of a staged row, and whether a row may have waited for its order.
+ARRIVING = {
+    "orders": ("shop_orders", "order_id", False),
+    "status_history": ("order_status_history", "event_id", True),
+    "order_lines": ("order_details", "line_id", True),
+    "reserves": ("facebook_reserves", "reserve_id", False),
+    "payments": ("payment_transactions", "payment_id", False),
+    "movements": ("inventory_movements", "movement_id", False),
+}
+
+
+def changed_since(src: Source, table: str, start: datetime) -> DataFrame:
+    """Rows of a change table from ``start`` on.
+
+    Taken before the latest row per id is chosen, so the bound reaches the Parquet
+    scan; an id whose latest row is older has no row here either.
+    """
+    return src.raw(table).filter(F.col(CHANGE_COLUMN[table]) >= ts_lit(start))
+
+
+def arrived_rows(dataset: str, staged: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
+    """Staged rows whose source rows have just arrived, however old their change time.
+
+    Events and lines also count as arrived when their order does: until then they
+    couldn't be stored.
+    """
+    table, key, waits = ARRIVING[dataset]
+    ids = arrived[table].select(F.col("id").cast("bigint").alias(key)).distinct()
+    own = staged.join(ids, key, "left_semi")
+    if not waits:
+        return own
+    orders = arrived["shop_orders"].select(F.col("id").cast("bigint").alias("order_id")).distinct()
+    return own.unionByName(staged.join(orders, "order_id", "left_semi").join(ids, key, "left_anti"))
+
+
 def compute_watermarks(
     staged: Mapping[str, DataFrame], src: Mapping[str, DataFrame], reject_counts: Mapping[str, int]
 ) -> DataFrame:
@@ -298,6 +331,7 @@ def apply_batch(
     admission: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     keep: Callable[[str, DataFrame], DataFrame] | None = None,
+    receipts: DataFrame | None = None,
 ) -> BatchResult:
     """Next warehouse state from the stored state and one staged batch.
 
@@ -307,7 +341,7 @@ def apply_batch(
     example) read the stored copy instead of recomputing its plan.
 
     Order of work: dimensions and promotion snapshots; orders with their derived
-    delivery, then late delivery events; reserves, payments, events; lines that pass
+    delivery, then late delivery events and return ``receipts``; reserves, payments, events; lines that pass
     the reject check; tombstones from admitted id snapshots; movements and stock
     snapshots; social facts recomputed from the stored facts.
     """
@@ -354,6 +388,8 @@ def apply_batch(
     incoming_orders = FX.build_order_fact(staged["orders"], staged["status_history"], dim_channel, settings)
     fact_order = FX.merge_orders(t["fact_order"], incoming_orders, settings)
     fact_order = FX.apply_late_delivery(fact_order, staged["status_history"], dim_channel, settings)
+    if receipts is not None:
+        fact_order = FX.apply_late_receipts(fact_order, receipts)
     fact_reserve = upsert(t["fact_reserve"], FX.build_reserve_fact(staged["reserves"], known_skus), "reserve_id", "source_updated_at")
     fact_payment = upsert(t["fact_payment"], FX.build_payment_fact(staged["payments"]), "payment_id", "source_updated_at")
     fact_event = upsert(t["fact_status_event"], FX.build_status_event_fact(staged["status_history"]), "event_id", "source_updated_at")
@@ -467,6 +503,11 @@ class WarehouseStore:
             return []
         return led.filter(F.col("status").isin(*APPLIED)).orderBy(F.col("created_at").desc()).collect()
 
+    def admission(self, batch_id: str) -> DataFrame:
+        """Which id snapshots a batch was allowed to apply, as decided during its load."""
+        row = self.ledger().filter((F.col("batch_id") == batch_id) & F.col("status").isin(*APPLIED)).first()
+        return self.spark.read.parquet(self._part("etl", "snapshot_admission", batch_id, row["attempt"]))
+
     def last_batch(self):
         led = self.ledger()
         if led is None:
@@ -521,12 +562,17 @@ def run_load(
     settings: Settings = DEFAULT_SETTINGS,
     now: datetime | None = None,
     source: Source | None = None,
+    arrived: Mapping[str, DataFrame] | None = None,
 ) -> tuple[str, DataFrame]:
     """Load the extracts under ``source_dir`` into the store; returns (batch id, report).
 
     ``full`` stages every extract as of the cutoff; ``incremental`` re-reads change
-    datasets from each entity's watermark less the overlap.  Neither truncates: a
-    full load replays the source into the existing state.
+    datasets from each entity's watermark less the overlap, or exactly the source rows
+    in ``arrived`` (by table) if given, so that late ones are not missed.  Neither
+    truncates: a full load replays the source into the existing state.
+
+    Every check runs on the source before anything is staged, so a batch that fails
+    one leaves only its ledger row.
     """
     if mode not in ("full", "incremental"):
         raise ValueError("mode must be 'full' or 'incremental'")
@@ -551,32 +597,30 @@ def run_load(
     if applied:
         state, wm, markers = store.read_state(applied[0])
     staged = stage(src, at)
-    if mode == "incremental":
+    _check_source(store, raw, staged, state, lambda message: _fail(store, batch_id, attempt, mode, at, created, message))
+    if arrived is not None:
+        for dataset in ARRIVING:
+            staged[dataset] = arrived_rows(dataset, staged[dataset], arrived)
+    elif mode == "incremental":
         marks = {r["entity_name"]: (r["last_changed_at"], r["last_source_id"]) for r in wm.collect()} if wm is not None else {}
-        for dataset, entity, id_col in CHANGE_DATASETS:
-            start, cid = window_start(marks.get(entity), settings.overlap_minutes)
+        starts = {dataset: window_start(marks.get(entity), settings.overlap_minutes) for dataset, entity, _ in CHANGE_DATASETS}
+        recent = {t: changed_since(src, t, starts[dataset][0]) for dataset, t in WINDOWED_TABLES.items()}
+        windowed = stage(src.with_frames(recent), at)
+        for dataset, _, id_col in CHANGE_DATASETS:
+            start, cid = starts[dataset]
             ts = "movement_at" if dataset == "movements" else "changed_at"
             if dataset == "orders":
                 ov = X.order_versions(src)
                 win = keyset_window(ov, "order_updated_at", "order_id", start, cid, at).select("order_id")
                 staged[dataset] = staged[dataset].join(win, "order_id", "left_semi")
             else:
-                staged[dataset] = keyset_window(staged[dataset], ts, id_col, start, cid, at)
+                rows = windowed if dataset in WINDOWED_TABLES else staged
+                staged[dataset] = keyset_window(rows[dataset], ts, id_col, start, cid, at)
 
     stamped = {k: v.withColumn("batch_id", F.lit(batch_id)).withColumn("as_of_at", ts_lit(at)) for k, v in staged.items()}
     staged = {k: store.write("stg", k, batch_id, attempt, v).drop("batch_id", "as_of_at") for k, v in stamped.items()}
     counts = _counts(spark, staged)
 
-    nulls = Q.null_violations(src).filter(F.col("null_count") > 0).collect()
-    if nulls:
-        _fail(store, batch_id, attempt, mode, at, created, "required values missing: " + ", ".join(f"{r[0]}.{r[1]}" for r in nulls))
-    if Q.rule_violations(src["sales_channels"]).first()["fails_batch"]:
-        _fail(store, batch_id, attempt, mode, at, created, "blank sales channel code")
-    if state is not None:
-        reused = Q.reused_order_numbers(state.fact_order, staged["orders"]).first()["fails_batch"]
-        if reused:
-            _fail(store, batch_id, attempt, mode, at, created, "known order ids arrived with a different order number")
-
     line_ids = X.extract_order_line_ids(src)
     order_ids = X.extract_order_ids(src)
     sizes = {
@@ -592,7 +636,8 @@ def run_load(
         kept.add(name)
         return store.write("tables", name, batch_id, attempt, table)
 
-    result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings, keep)
+    receipts = X.return_receipts(src)
+    result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings, keep, receipts)
     rejects = store.write("etl", "rejected_row", batch_id, attempt, result.rejects.select(*[f.name for f in REJECT_SCHEMA.fields]))
     per_entity = {r["entity_name"]: int(r["n"]) for r in rejects.groupBy("entity_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     reject_counts = {ds: per_entity.get(ent, 0) for ds, ent in REJECTING_DATASETS.items()}
@@ -601,6 +646,7 @@ def run_load(
             store.write("tables", name, batch_id, attempt, result.warehouse[name])
     new_wm = advance_watermarks(wm, compute_watermarks(staged, src, reject_counts))
     store.write("etl", "watermark", batch_id, attempt, new_wm)
+    store.write("etl", "snapshot_admission", batch_id, attempt, admission)
     store.write("etl", "snapshot_state", batch_id, attempt, advance_snapshot_state(spark, markers, admission, at, created))
     status = "SUCCEEDED_WITH_REJECTS" if any(reject_counts.values()) else "SUCCEEDED"
     store.append_ledger(
@@ -620,6 +666,30 @@ def run_load(
     return batch_id, store.report(batch_id)
 
 
+def _check_source(
+    store: WarehouseStore,
+    raw: Source,
+    staged: Mapping[str, DataFrame],
+    state: Warehouse | None,
+    fail: Callable[[str], None],
+) -> None:
+    """Fail the batch on missing values, repeated keys, blank channels or a reset source.
+
+    Required values are checked on the source without a cutoff: a row whose change
+    time is missing belongs to no cutoff and would otherwise vanish.
+    """
+    nulls = Q.null_violations(raw).filter(F.col("null_count") > 0).collect()
+    if nulls:
+        fail("required values missing: " + ", ".join(f"{r[0]}.{r[1]}" for r in nulls))
+    repeated = Q.repeated_keys(staged).collect()
+    if repeated:
+        fail("repeated keys: " + ", ".join(f"{r['dataset']} ({r['repeated']})" for r in repeated))
+    if Q.rule_violations(raw["sales_channels"]).first()["fails_batch"]:
+        fail("blank sales channel code")
+    if state is not None and Q.reused_order_numbers(state.fact_order, staged["orders"]).first()["fails_batch"]:
+        fail("known order ids arrived with a different order number")
+
+
 def _counts(spark: SparkSession, staged: Mapping[str, DataFrame]) -> dict[str, int]:
     """Row counts of every staged dataset in one job."""
     parts = [staged[d].select(F.lit(d).alias("dataset")) for d in STAGED_DATASETS]
@@ -669,12 +739,15 @@ def staged_rows(store: WarehouseStore, dataset: str, now: datetime) -> DataFrame
 def default_store_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a warehouse under the session's shared checkpoint folder.
 
-    Falls back to the session's SQL warehouse folder when no checkpoint folder is set.
+    Without one, a local session uses its SQL warehouse folder; a cluster must name a
+    folder that all executors share.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/tradewind/{name}-{uuid.uuid4().hex[:12]}"

@@ -69,10 +69,14 @@ def product_repeat_buyers(dw: Warehouse, start: date, end: date) -> DataFrame:
     )
 
 
-def days_of_cover(dw: Warehouse, start: date, end: date) -> DataFrame:
-    """Days the latest available stock of each product lasts at the window's booked sales rate."""
+def days_of_cover(dw: Warehouse, start: date, end: date, stock_of: Warehouse | None = None) -> DataFrame:
+    """Days the available stock of each product lasts at the window's booked sales rate.
+
+    The stock comes from ``stock_of`` if given, so that an earlier stock level can be
+    held against all sales of the window.
+    """
     days = (end - start).days + 1
-    stock = M.product_stock_latest(dw).select("product_id", "available_quantity")
+    stock = M.product_stock_latest(stock_of or dw).select("product_id", "available_quantity")
     sold = (
         M.sales_product_daily(dw)
         .filter(_in_window("business_date", start, end))
@@ -210,18 +214,18 @@ def province_ranking(dw: Warehouse, start: date, end: date, k: int = 10) -> Data
     )
 
 
-def approx_distinct_buyers_daily(dw: Warehouse, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per order date and province.
+def approx_distinct_buyers_daily(dw: Warehouse, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per order date and province.
 
-    The sketch is merged map-side, so memory per group is fixed however many orders
-    it has; a requested relative standard deviation of 1% keeps estimates at this
-    grain well inside 5%.  Groups with no buyer estimate exactly 0.
+    The sketch lists the values of small groups one by one, which makes those estimates
+    all but exact; large groups have a standard error near 0.8%.  Sketches are merged
+    map-side, so memory per group is fixed however many orders it has.
     """
     o = dw.fact_order.filter(F.col("province_name").isNotNull())
-    agg = o.groupBy(F.col("order_date_key").alias("date_key"), "province_name").agg(
-        F.approx_count_distinct("buyer_id", rsd=relative_error).cast("double").alias("approx_buyer_count")
+    sketch = F.hll_sketch_agg("buyer_id", log_buckets)
+    return o.groupBy(F.col("order_date_key").alias("date_key"), "province_name").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_buyer_count")
     )
-    return agg
 
 
 def approx_order_value_quantiles(dw: Warehouse, accuracy: int = 10000) -> DataFrame:

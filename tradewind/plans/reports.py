@@ -175,7 +175,7 @@ def promotion_category_bridge(spark, source_dir):
 
 
 def order_fact(spark, source_dir):
-    return _dw(spark, source_dir)[1].fact_order
+    return _dw(spark, source_dir)[1].fact_order.drop("buyer_id")
 
 
 def order_line_fact(spark, source_dir):
@@ -327,19 +327,26 @@ def expected_orders(spark, source_dir):
     return R.expected_orders(_src(spark, source_dir))
 
 
-def delivery_evidence_gaps(spark, source_dir):
-    src, dw = _dw(spark, source_dir)
-    return R.delivery_evidence_gaps(src, dw)
+def _stored(spark, source_dir, store_root: str | None):
+    """The source as of a full load, and the warehouse as that load stored it."""
+    root = store_root or L.default_store_root(spark, "reconcile")
+    store = L.WarehouseStore(spark, root)
+    if store.current() is None:
+        L.run_load(spark, source_dir, root, "full")
+    dw = store.current()
+    return Source(spark, source_dir, dw.as_of), dw
+
+
+def delivery_evidence_gaps(spark, source_dir, store_root: str | None = None):
+    return R.delivery_evidence_gaps(*_stored(spark, source_dir, store_root))
 
 
-def reconcile_orders(spark, source_dir):
-    src, dw = _dw(spark, source_dir)
-    return R.reconcile_orders(src, dw)
+def reconcile_orders(spark, source_dir, store_root: str | None = None):
+    return R.reconcile_orders(*_stored(spark, source_dir, store_root))
 
 
-def reconcile_lines(spark, source_dir):
-    src, dw = _dw(spark, source_dir)
-    return R.reconcile_lines(src, dw)
+def reconcile_lines(spark, source_dir, store_root: str | None = None):
+    return R.reconcile_lines(*_stored(spark, source_dir, store_root))
 
 
 def reconcile_marts(spark, source_dir):
@@ -357,8 +364,7 @@ def reconcile_summary(spark, source_dir, store_root: str | None = None):
     store = L.WarehouseStore(spark, root)
     dw = store.current()
     last = store.ledger().orderBy(F.col("created_at").desc()).limit(1).select("status")
-    src = Source(spark, source_dir)
-    return R.reconcile_summary(src, dw, last)
+    return R.reconcile_summary(Source(spark, source_dir, dw.as_of), dw, last)
 
 
 # Metrics
@@ -371,7 +377,9 @@ def product_repeat_buyers(spark, source_dir, start: date = WINDOW_START, end: da
 
 
 def days_of_cover(spark, source_dir, start: date = WINDOW_START, end: date = WINDOW_END, captured_at: datetime | None = None):
-    return C.days_of_cover(_dw(spark, source_dir, captured_at)[1], start, end)
+    """``captured_at`` dates the stock; sales always cover the whole window."""
+    stock = _dw(spark, source_dir, captured_at)[1] if captured_at else None
+    return C.days_of_cover(_dw(spark, source_dir)[1], start, end, stock)
 
 
 def social_payment_outcomes(spark, source_dir, cutoff: datetime = SPLIT_AT):
@@ -459,17 +467,8 @@ def snapshot_admission(spark, source_dir, store_root: str | None = None):
     root = store_root or L.default_store_root(spark, "admission")
     out = None
     for i, cut in enumerate([SPLIT_AT, None, SPLIT_AT]):
-        L.run_load(spark, source_dir, root, "full", cut)
-        store = L.WarehouseStore(spark, root)
-        led = store.ledger().orderBy(F.col("created_at").desc()).first()
-        _, _, markers = store.read_state(led)
-        src = Source(spark, source_dir).as_of(led["cutoff"])
-        sizes = {
-            "line_ids": X.extract_order_line_ids(src).count(),
-            "order_ids": X.extract_order_ids(src).count(),
-            "promotion_pairs": X.extract_promotion_categories(src).count(),
-        }
-        adm = L.admit_snapshots(spark, markers, sizes, led["cutoff"], led["created_at"]).withColumn("batch_seq", F.lit(i + 1))
+        batch_id, _ = L.run_load(spark, source_dir, root, "full", cut)
+        adm = L.WarehouseStore(spark, root).admission(batch_id).withColumn("batch_seq", F.lit(i + 1))
         out = adm if out is None else out.unionByName(adm)
     return out
 

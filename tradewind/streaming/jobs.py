@@ -252,9 +252,9 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
     """Continuous warehouse load: change tables arrive as one tagged stream; each
     micro-batch lands its rows and runs the same incremental load as the batch job.
 
-    Lines and movements rejected for a missing parent stay behind the entity's
-    watermark, so they are retried and stored once the parent has arrived.  Returns
-    the distinct source ids the warehouse holds per dataset.
+    A micro-batch stages the rows it brought, whatever their change time, so late ones
+    count.  Lines and events that came before their order are staged with the order.
+    Returns the distinct source ids the warehouse holds per dataset.
     """
     from tradewind.plans import load as L
     from tradewind.sources import Source
@@ -266,7 +266,8 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
     tagged = None
     for t in CHANGE_TABLES:
         s = read_change_stream(spark, source_dir, t, max_files).select(
-            F.lit(t).alias("table_name"), F.to_json(F.struct("*")).alias("payload")
+            F.lit(t).alias("table_name"),
+            *[(F.struct("*") if t == other else F.lit(None).cast(SOURCE_SCHEMAS[other])).alias(other) for other in CHANGE_TABLES],
         )
         tagged = s if tagged is None else tagged.unionByName(s)
     done = VersionedTable(spark, f"{root}/applied")
@@ -275,16 +276,18 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
         if done.committed(epoch):
             return
         b = batch.persist()
+        arrived = {}
         for t in CHANGE_TABLES:
-            rows = b.filter(F.col("table_name") == t).select(F.from_json("payload", SOURCE_SCHEMAS[t]).alias("r")).select("r.*")
-            rows.write.mode("append").parquet(f"{landing}/{t}.parquet")
+            path = f"{landing}/{t}.parquet/epoch={epoch}"
+            b.filter(F.col("table_name") == t).select(f"{t}.*").write.mode("overwrite").parquet(path)
+            arrived[t] = spark.read.schema(SOURCE_SCHEMAS[t]).parquet(path)
         b.unpersist()
         frames = dict(fixed)
         for t in CHANGE_TABLES:
             frames[t] = spark.read.schema(SOURCE_SCHEMAS[t]).parquet(f"{landing}/{t}.parquet")
         src = Source(spark, landing, frames=frames)
         mode = "incremental" if L.WarehouseStore(spark, store_root).applied_batches() else "full"
-        L.run_load(spark, landing, store_root, mode, batch_id=f"stream-{epoch}", source=src)
+        L.run_load(spark, landing, store_root, mode, batch_id=f"stream-{epoch}", source=src, arrived=arrived)
         done.write(epoch, spark.createDataFrame([(epoch,)], "epoch bigint"))
 
     _drain(tagged, f"{root}/checkpoint", on_batch, mode="append")
