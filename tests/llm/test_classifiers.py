@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from rows import ODD_TEXTS, documents
+from odd_texts import ODD_TEXTS, documents
 
 from tradewind.llm import language_codes, toxicity
 from tradewind.llm.url_filter import judge_urls

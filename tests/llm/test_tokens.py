@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
-from rows import ODD_TEXTS, documents
+from odd_texts import ODD_TEXTS, documents
 from tokenizers import Tokenizer
 
 from tradewind.llm import packing
