@@ -43,7 +43,7 @@ def spark_rows(df, columns):
 
 def duck_rows(sql: str, source_dir: str, columns):
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "load_batches"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     res = con.sql(sql)
     names = res.columns

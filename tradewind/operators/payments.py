@@ -45,14 +45,14 @@ def reserve_deadlines(reserves: DataFrame, settings: Settings = DEFAULT_SETTINGS
     )
 
 
-def _confirmed(status_col: str = "current_status"):
+def confirmed_payment(status_col: str = "current_status"):
     return (norm_status(status_col) == "completed") & ~F.col("is_deleted") & (F.col("amount") > 0)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: confirmed amount, whether a confirmed payment lacks a verification
     time, and whether a refunded payment (deleted or not) has one."""
-    conf = _confirmed()
+    conf = confirmed_payment()
     return payments.groupBy("order_id").agg(
         F.coalesce(F.sum(F.when(conf, F.col("amount"))), F.lit(0)).cast(MONEY).alias("confirmed_paid_amount"),
         F.coalesce(F.bool_or(conf & F.col("verified_at").isNull()), F.lit(False)).alias("has_untimed_confirmed"),
@@ -68,7 +68,7 @@ def paid_in_full(payments: DataFrame, orders: DataFrame) -> DataFrame:
     A running sum in (verification time, payment id) order over the order's few
     payments; the payment time is ignored.  Only orders that exist are reported.
     """
-    timed = payments.filter(_confirmed() & F.col("verified_at").isNotNull()).select(
+    timed = payments.filter(confirmed_payment() & F.col("verified_at").isNotNull()).select(
         "order_id", "payment_id", "amount", "verified_at"
     )
     tot = orders.select("order_id", "total_amount")

@@ -1,14 +1,16 @@
-"""Checks of the shop's own ledgers: stock movements and promotion counters.
+"""Checks of the shop's own ledgers: stock movements, promotion counters and past loads.
 
 Each job takes ``(spark, source_dir)`` and reads one table.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions import business_date, latest_by
+from tradewind.functions import business_date, latest_by, ts_lit
 from tradewind.settings import DEFAULT_SETTINGS
 from tradewind.sources import Source
 
@@ -51,3 +53,61 @@ def promotion_usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lag("business_date").over(order).alias("previous_date"),
         (F.col("usage_count").cast("bigint") - F.lag("usage_count").over(order)).alias("usage_change"),
     )
+
+
+def _completed_loads(batches: DataFrame) -> DataFrame:
+    """One row per completed load and dataset: counts and the greatest (time, id) staged.
+
+    A load that names no dataset gives one row with dataset NULL.
+    """
+    done = batches.where("status IN ('SUCCEEDED', 'SUCCEEDED_WITH_REJECTS', 'FAILED') AND completed_at IS NOT NULL")
+    named = F.filter("datasets", lambda d: d["dataset"].isNotNull())
+    keys = [F.col("id").alias("batch_id"), "status", "cutoff_at", "created_at", "completed_at"]
+    rows = done.select(*keys, F.explode_outer(named).alias("d"))
+    pair = F.struct(F.col("d.last_changed_at").alias("at"), F.col("d.last_source_id").alias("id"))
+    return rows.groupBy("batch_id", "status", "cutoff_at", "created_at", "completed_at", F.col("d.dataset").alias("dataset")).agg(
+        F.coalesce(F.sum("d.staged_rows"), F.lit(0)).alias("staged_rows"),
+        F.coalesce(F.sum("d.rejected_rows"), F.lit(0)).alias("rejected_rows"),
+        F.max(F.when(F.col("d.last_changed_at").isNotNull() & F.col("d.last_source_id").isNotNull(), pair)).alias("reached"),
+    )
+
+
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every completed load by dataset: rows staged and rejected, watermark before and after.
+
+    A load moves a dataset's watermark only if it succeeded and rejected none of its rows.
+    """
+    loads = _completed_loads(Source(spark, source_dir).raw("load_batches"))
+    moved = F.when((F.col("status") != "FAILED") & (F.col("rejected_rows") == 0), F.col("reached"))
+    earlier = Window.partitionBy("dataset").orderBy("created_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = loads.withColumn("moved", moved).withColumn("before", F.max("moved").over(earlier))
+    return marks.withColumn("after", F.greatest("before", "moved")).select(
+        "batch_id",
+        "dataset",
+        "status",
+        "cutoff_at",
+        "completed_at",
+        "staged_rows",
+        "rejected_rows",
+        F.col("before.at").alias("watermark_at_before"),
+        F.col("before.id").alias("watermark_id_before"),
+        F.col("after.at").alias("watermark_at_after"),
+        F.col("after.id").alias("watermark_id_after"),
+    )
+
+
+def staging_retention(spark: SparkSession, source_dir: str, now: datetime | None = None, days: int = 30) -> DataFrame:
+    """Staged batches that a cleanup would drop: completed over ``days`` before ``now``.
+
+    The newest successful batch of each dataset stays, however old.  ``now`` is by
+    default when the last load completed.
+    """
+    batches = Source(spark, source_dir).raw("load_batches")
+    now = now or batches.agg(F.max("completed_at")).first()[0]
+    held = _completed_loads(batches).where("dataset IS NOT NULL AND staged_rows > 0")
+    newest = held.where("status <> 'FAILED'").groupBy("dataset").agg(F.max(F.struct("completed_at", "batch_id")).alias("newest"))
+    kept = newest.select("dataset", "newest.batch_id")
+    expired = held.where(F.col("completed_at") < ts_lit(now and now - timedelta(days=days)))
+    return expired.join(kept, ["dataset", "batch_id"], "left_anti").select(
+        "batch_id", "dataset", "status", "completed_at", "staged_rows"
+    )

@@ -9,7 +9,7 @@ grain allows, so the large fact side is reduced before it meets them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import (
@@ -49,15 +49,6 @@ def with_channel(df: DataFrame, dw: Warehouse) -> DataFrame:
     return df.join(channel_labels(dw), "channel_id", "left")
 
 
-def join_split_hot(df: DataFrame, dim: DataFrame, key: str, hot: int = 0) -> DataFrame:
-    """Left join to a dimension, with the hot unknown key (guests, key 0) joined
-    to its single broadcast member, so it never gathers in one task."""
-    cold = df.filter(F.col(key) != hot).join(dim.filter(F.col(key) != hot), key, "left")
-    warm = df.filter(F.col(key) == hot).join(F.broadcast(dim.filter(F.col(key) == hot)), key, "left")
-    other = df.filter(F.col(key).isNull()).join(dim.filter(F.lit(False)), key, "left")
-    return cold.unionByName(warm).unionByName(other)
-
-
 def booked_order(o: Column | None = None) -> Column:
     return ~F.col("is_cancelled") & ~F.col("is_deleted")
 
@@ -229,8 +220,16 @@ def sales_buyer_daily(dw: Warehouse) -> DataFrame:
     keys = ["date_key", "channel_id", "buyer_id", "buyer_name", "province_name", "postal_code", "customer_id"]
     o = dw.fact_order.withColumn("date_key", F.col("order_date_key"))
     agg = o.groupBy(*keys).agg(*_order_measures())
-    cust = dw.dim_customer.select("customer_id", "customer_name", "latest_province_name", "latest_postal_code")
-    j = join_split_hot(agg, cust, "customer_id")
+    # Guests (key 0) have nothing to look up.  Their lots never match, which spreads them
+    # over all tasks of the join.
+    guest = F.col("customer_id") == 0
+    lot = F.when(guest, 1 + F.pmod(F.xxhash64(*keys), F.lit(10_000))).otherwise(0)
+    cust = dw.dim_customer.where("customer_id <> 0").select(
+        "customer_id", F.lit(0).cast("bigint").alias("lot"), "customer_name", "latest_province_name", "latest_postal_code"
+    )
+    j = agg.withColumn("lot", lot).join(cust, ["customer_id", "lot"], "left").withColumn(
+        "customer_name", F.when(guest, F.lit(dw.settings.unknown_customer_name)).otherwise(F.col("customer_name"))
+    )
     return with_channel(j, dw).select(
         "date_key",
         date_of_key("date_key").alias("business_date"),
@@ -560,9 +559,8 @@ def product_customer_daily(dw: Warehouse) -> DataFrame:
 def product_pair_daily(dw: Warehouse) -> DataFrame:
     """Co-purchase counts per order date and channel and product pair (a < b).
 
-    Lines are first reduced to distinct (order, product); the self-join is on the
-    order id, so its work is bounded by the number of distinct products per basket
-    and every order is counted once per pair.
+    Lines are first reduced to distinct products per order.  An order's products are then
+    listed in one row and paired there, so a pair counts once per order.
     """
     op = (
         _booked_products(dw)
@@ -570,9 +568,17 @@ def product_pair_daily(dw: Warehouse) -> DataFrame:
         .groupBy("order_id", "date_key", "channel_id", "product_id")
         .agg(F.max("product_name").alias("product_name"))
     )
-    a = op.select("order_id", "date_key", "channel_id", F.col("product_id").alias("a_id"), F.col("product_name").alias("a_name"))
-    b = op.select(F.col("order_id").alias("b_order"), F.col("product_id").alias("b_id"), F.col("product_name").alias("b_name"))
-    pairs = a.join(b, (F.col("order_id") == F.col("b_order")) & (F.col("a_id") < F.col("b_id")), "inner")
+    basket = F.sort_array(F.collect_list(F.struct("product_id", "product_name")))
+    orders = op.groupBy("order_id", "date_key", "channel_id").agg(basket.alias("basket")).where(F.size("basket") > 1)
+    first = orders.select("date_key", "channel_id", "basket", F.posexplode("basket").alias("place", "a"))
+    pairs = first.select("date_key", "channel_id", "a", F.explode(F.expr("slice(basket, place + 2, size(basket))")).alias("b")).select(
+        "date_key",
+        "channel_id",
+        F.col("a.product_id").alias("a_id"),
+        F.col("a.product_name").alias("a_name"),
+        F.col("b.product_id").alias("b_id"),
+        F.col("b.product_name").alias("b_name"),
+    )
     agg = pairs.groupBy("date_key", "channel_id", "a_id", "b_id").agg(
         F.max("a_name").alias("product_a_name"),
         F.max("b_name").alias("product_b_name"),
@@ -703,14 +709,13 @@ def social_order_action(dw: Warehouse) -> DataFrame:
     so = dw.fact_social_order.filter(~F.col("is_deleted"))
     o = dw.fact_order.filter(~F.col("is_deleted")).select("order_id", "order_number", "customer_id", "buyer_id", "channel_id")
     lines = dw.fact_order_line.filter(~F.col("is_deleted")).join(so.select("order_id"), "order_id", "left_semi")
-    w = Window.partitionBy("order_id")
-    ranked = lines.withColumn("__n", F.count(F.lit(1)).over(w))
-    top = latest_by(ranked, "order_id", [F.col("line_subtotal_amount").desc(), F.col("line_id").asc()])
+    main = F.max_by("sku_id", F.struct("line_subtotal_amount", -F.col("line_id")))
+    top = lines.groupBy("order_id").agg(main.alias("sku_id"), F.count("*").alias("line_count"))
     top = top.join(_sku_labels(dw, "product_id", "product_name"), "sku_id", "left").select(
         "order_id",
         F.col("product_id").alias("primary_product_id"),
         F.col("product_name").alias("primary_product_name"),
-        F.col("__n").cast("bigint").alias("line_count"),
+        "line_count",
     )
     j = with_channel(so.join(o, "order_id", "inner").join(top, "order_id", "left"), dw)
     outstanding = F.greatest(F.col("required_amount") - F.col("confirmed_paid_amount"), _zero_money()).cast(MONEY)

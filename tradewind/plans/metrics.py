@@ -140,17 +140,17 @@ def _delivered_window(dw: Warehouse, start: date, end: date, channel_code: str |
 def revenue_shares(dw: Warehouse, start: date, end: date, channel_code: str | None = None) -> DataFrame:
     """Category share of delivered revenue, product share of its category, SKU share of its product.
 
-    Totals are partitioned windows over the SKU-level aggregate; the grand total is a
-    one-row aggregate joined as a broadcast scalar rather than an unpartitioned window.
+    A product's total is a window over its few SKUs.  Category totals are aggregated and
+    joined back; the grand total is one row.
     """
     d = _delivered_window(dw, start, end, channel_code).join(dw.dim_sku.select("sku_id", "category_id"), "sku_id", "left")
     sku = d.groupBy("category_id", "product_id", "sku_id").agg(money_sum("line_subtotal_amount").alias("sku_amount"))
     total = F.broadcast(sku.agg(money_sum("sku_amount").alias("total_amount")).withColumn("__one", F.lit(1)))
     wp = Window.partitionBy("category_id", "product_id")
-    wc = Window.partitionBy("category_id")
+    categories = sku.groupBy(F.col("category_id").alias("category")).agg(money_sum("sku_amount").alias("category_amount"))
     j = (
         sku.withColumn("product_amount", F.sum("sku_amount").over(wp).cast("decimal(18,2)"))
-        .withColumn("category_amount", F.sum("sku_amount").over(wc).cast("decimal(18,2)"))
+        .join(categories, F.col("category_id").eqNullSafe(F.col("category")))
         .withColumn("__one", F.lit(1))
         .join(total, "__one")
     )

@@ -24,6 +24,7 @@ from tradewind.plans import load as L
 from tradewind.plans import marts as M
 from tradewind.plans import metrics as C
 from tradewind.plans import reconcile as R
+from tradewind.plans import trends as T
 from tradewind.plans.warehouse import Warehouse, source_warehouse, stage
 from tradewind.settings import DEFAULT_SETTINGS
 from tradewind.sources import SOURCE_SCHEMAS, SOURCE_TABLES, Source, latest_change
@@ -34,6 +35,7 @@ WINDOW_START = date(2026, 1, 1)
 WINDOW_END = date(2026, 3, 31)
 AS_OF_DATE = date(2026, 10, 2)
 SPLIT_AT = datetime(2026, 7, 1)
+LATE_SPLIT_AT = datetime(2026, 8, 9)
 
 
 def _dw(spark: SparkSession, source_dir: str, cutoff: datetime | None = None) -> tuple[Source, Warehouse]:
@@ -416,6 +418,52 @@ def approx_order_value_quantiles(spark, source_dir):
     return C.approx_order_value_quantiles(_dw(spark, source_dir)[1])
 
 
+# Trends and misuse
+def business_overview(spark, source_dir):
+    return T.business_overview(_dw(spark, source_dir)[1])
+
+
+def customer_retention_monthly(spark, source_dir):
+    return T.customer_retention_monthly(_dw(spark, source_dir)[1])
+
+
+def payment_latency_daily(spark, source_dir):
+    return T.payment_latency_daily(_dw(spark, source_dir)[1])
+
+
+def return_rate_by_product(spark, source_dir):
+    src, dw = _dw(spark, source_dir)
+    return T.return_rate_by_product(dw, src)
+
+
+def oversold_stock(spark, source_dir):
+    return T.oversold_stock(_dw(spark, source_dir)[1])
+
+
+def promotion_terms_audit(spark, source_dir):
+    src, dw = _dw(spark, source_dir)
+    return T.promotion_terms_audit(dw, src["promotions"])
+
+
+def restricted_text_profile(spark, source_dir):
+    return T.restricted_text_profile(_src(spark, source_dir))
+
+
+def late_order_evidence(
+    spark, source_dir, c0: datetime = LATE_SPLIT_AT, c1: datetime | None = None, store_root: str | None = None
+):
+    """Load a warehouse at ``c0``, add what changed until ``c1``, and list the orders whose
+    delivery or return evidence the second load changed."""
+    root = store_root or L.default_store_root(spark, "late-evidence")
+    store = L.WarehouseStore(spark, root)
+    L.run_load(spark, source_dir, root, "full", c0)
+    before = store.current()
+    L.run_load(spark, source_dir, root, "incremental", c1)
+    after = store.current()
+    orders = _src(spark, source_dir)["shop_orders"]
+    return T.changed_evidence(before.fact_order, after.fact_order, orders, c0, c1 or after.as_of)
+
+
 # Load jobs
 def full_load(spark, source_dir, cutoff: datetime | None = None, store_root: str | None = None):
     """Full load into a new store under the shared checkpoint folder; returns the batch report."""
@@ -473,12 +521,20 @@ def snapshot_admission(spark, source_dir, store_root: str | None = None):
     return out
 
 
-def hard_delete_tombstones(spark, source_dir, cutoff: datetime | None = None):
-    """Tombstone counts when the warehouse meets the complete id snapshots at the cutoff."""
-    src, dw = _dw(spark, source_dir, cutoff)
-    at = dw.as_of
-    lines = FX.tombstone_lines(dw.fact_order_line, X.extract_order_line_ids(src), at)
-    orders, lines2, social = FX.tombstone_orders(dw.fact_order, lines, dw.fact_social_order, X.extract_order_ids(src), at)
+def hard_delete_tombstones(spark, source_dir, cutoff: datetime = SPLIT_AT):
+    """What a warehouse as of ``cutoff`` loses to today's ids.
+
+    The id snapshots hold the orders and lines that the shop has not deleted since.
+    """
+    _, dw = _dw(spark, source_dir, cutoff)
+    today = _src(spark, source_dir)
+    at = latest_change(today, ["shop_orders", "order_details"])
+    order_ids, line_ids = (
+        X.current_rows(today[table]).where("deleted_at IS NULL").select(F.col("id").alias(name))
+        for table, name in (("shop_orders", "order_id"), ("order_details", "line_id"))
+    )
+    lines = FX.tombstone_lines(dw.fact_order_line, line_ids, at)
+    orders, lines2, social = FX.tombstone_orders(dw.fact_order, lines, dw.fact_social_order, order_ids, at)
     parts = []
     for name, before, after in (
         ("orders", dw.fact_order, orders),
