@@ -18,6 +18,7 @@ from tradewind.llm import (
     url_filter,
 )
 from tradewind.llm.pretokens import tokenizer_file
+from tradewind.llm.sampling import sample_per_class
 
 #: Sites that are always left out or let in, by host and start of the path.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -99,9 +100,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learn from the labelled documents outside the held-out fifth."""
-    marked = labels.where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(marked, "doc_id"))
+    """Learn from the labelled documents outside the held-out fifth.
+
+    The sample is drawn from the labels alone, so it is small enough to broadcast and no
+    text is shuffled to find those it needs.
+    """
+    marked = labels.where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic IS NOT NULL")
+    sample = sample_per_class(marked, "toxic", "doc_id", toxicity.MOST_TEXTS)
+    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
