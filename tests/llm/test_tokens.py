@@ -89,25 +89,26 @@ def cheapest(ends, penalties, window):
     for end, price in zip(ends[1:], penalties[1:], strict=True):
         options = []
         for start, before in cost.items():
-            for k in range(packing.RUN):
-                if k * window < end - start <= (k + 1) * window:
-                    pad = padding(end - start, window) if k == 0 else (k + 1) * window - (end - start)
-                    options.append(before + k * packing.INNER_CUT + pad)
+            full, rest = divmod(end - start - 1, window)
+            options.append(before + full * packing.INNER_CUT + padding(rest + 1, window))
         cost[end] = min(options) + price
     return cost[ends[-1]]
 
 
-def test_cuts_cost_the_least():
+@pytest.mark.parametrize(("window", "gap"), [(16, 16), (16, 90), (100, 90), (100, 700), (128, 90), (128, 1500)])
+def test_cuts_cost_the_least(window, gap):
     draw = np.random.default_rng(2)
     for _ in range(200):
-        ends = np.concatenate([[0], np.cumsum(draw.integers(1, 16, draw.integers(1, 30)))])
+        ends = np.concatenate([[0], np.cumsum(draw.integers(1, gap, draw.integers(1, 30)))])
         penalties = draw.choice([0, packing.SENTENCE_CUT], len(ends))
-        cuts = plan_cuts(ends, penalties, 16, last=True)
+        cuts = plan_cuts(ends, penalties, window, last=True)
         price = dict(zip(ends.tolist(), penalties.tolist(), strict=True))
         lengths = np.diff([0, *cuts])
-        assert lengths.min() > 0 and lengths.max() <= 16 and cuts[-1] == ends[-1]
-        cost = sum(padding(int(n), 16) for n in lengths) + sum(price.get(c, packing.INNER_CUT) for c in cuts)
-        assert cost <= cheapest(ends.tolist(), penalties.tolist(), 16) + 1e-9
+        assert lengths.min() > 0 and lengths.max() <= window and cuts[-1] == ends[-1]
+        cost = sum(padding(int(n), window) for n in lengths) + sum(price.get(c, packing.INNER_CUT) for c in cuts)
+        assert cost <= cheapest(ends.tolist(), penalties.tolist(), window) + 1e-9
+        open_end = plan_cuts(ends, penalties, window, last=False)
+        assert ends[-1] - max(open_end, default=0) <= window and np.diff([0, *open_end]).max(initial=1) <= window
 
 
 @pytest.mark.parametrize("block", [packing.BLOCK, 3000])

@@ -3,9 +3,9 @@
 Documents are laid end to end and cut into sequences of at most ``window`` tokens.
 Dynamic programming over the document and sentence ends finds the cuts with the
 least padding plus penalties for cutting inside a document.  Between two such ends
-there may be up to ``RUN`` windows; the inner ones are full and cut mid-sentence.
-One monotone queue per run length keeps the best earlier end in reach, so every end
-costs constant time.
+there may be any number of windows; all but the last are full and cut mid-sentence.
+Full windows lead from an end only to places a multiple of the window away, so one
+best end for every remainder is enough to choose from.
 
 A sequence whose length is a power of two needs no padding; every other one is
 padded to the window.
@@ -26,14 +26,11 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.pretokens import Remembered, load_tokenizer, split_pre_tokens
 
-#: Windows between two chosen ends, at most.
-RUN = 2
 #: Penalties, in tokens of padding, for a cut at a sentence end and within a sentence.
 SENTENCE_CUT = 2
 INNER_CUT = 6
 #: Tokens that are planned at once.  The last, unfinished window moves on to the next block.
 BLOCK = 1 << 20
-INFINITE = float("inf")
 _ID = np.dtype("<u4")
 
 PIECE_SCHEMA = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -71,55 +68,34 @@ def _encoder(path: str) -> _Encoder:
 def plan_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, last: bool) -> list[int]:
     """Positions where sequences end, for tokens 0 to ``ends[-1]``.
 
-    ``ends`` ascend from 0 and are at most a window apart.  ``penalties`` says what a
-    cut at each costs.  If ``last`` is false, the cuts may stop up to a window short
-    of the final position, where that is cheapest.
+    ``ends`` ascend from 0, however far apart.  ``penalties`` says what a cut at each
+    costs, at most ``INNER_CUT``.  If ``last`` is false, the cuts may stop up to a
+    window short of the final position, where that is cheapest.
     """
-    at, price, n = ends.tolist(), penalties.tolist(), len(ends)
-    exact: dict[int, list[int]] = {}  # ends that lie a power of two before an end
-    for size in (1 << k for k in range(window.bit_length() - 1)):
-        found = np.searchsorted(ends, ends - size)
-        for j in np.flatnonzero((ends[found] == ends - size) & (ends >= size)):
-            exact.setdefault(int(j), []).append(int(found[j]))
-    cost, reach, came = [0.0] * n, [0.0] * n, [0] * n  # reach: cost plus position
-    # A queue per run length: ends whose reach ascends, from ``head`` on.
-    queues, heads, entered = [[] for _ in range(RUN)], [0] * RUN, [0] * RUN
-    runs = [(k, k * window, k * INNER_CUT + (k + 1) * window) for k in range(RUN)]
-    for j in range(1, n):
-        here, best, source = at[j], INFINITE, 0
-        for k, full, price_of_run in runs:
-            queue, head, i = queues[k], heads[k], entered[k]
-            nearest = here - full
-            while at[i] < nearest:
-                value = reach[i]
-                while len(queue) > head and reach[queue[-1]] >= value:
-                    queue.pop()
-                queue.append(i)
-                i += 1
-            entered[k] = i
-            if len(queue) > head:
-                nearest -= window
-                while at[queue[head]] < nearest:
-                    head += 1
-                heads[k] = head
-                value = reach[queue[head]] + price_of_run
-                if value < best:
-                    best, source = value, queue[head]
-            else:
-                break  # longer runs have nothing in reach either
-        best -= here
-        if j in exact:
-            for i in exact[j]:
-                if cost[i] < best:
-                    best, source = cost[i], i
-        cost[j] = best = best + price[j]
-        reach[j] = best + here
-        came[j] = source
-    j = n - 1
+    # A value is window * cost - INNER_CUT * position.  Full windows with cuts between them
+    # leave it as it is, so there is one for each remainder of positions by the window.
+    values, sources = np.full(window, 1 << 60), [0] * window
+    values[0] = 0
+    # What a sequence adds to the value, by its length from a window down to 1.
+    lengths = np.arange(window, 0, -1)
+    added = np.where(lengths & (lengths - 1), window * (window - lengths), 0) - INNER_CUT * lengths
+    added = np.concatenate([added, added])
+    steps = [added[window - rest : 2 * window - rest] for rest in range(window)]
+    at, rests, prices, came = ends.tolist(), (ends % window).tolist(), (window * penalties).tolist(), [0] * len(ends)
+    options = np.empty_like(values)
+    for j in range(1, len(ends)):
+        rest = rests[j]
+        np.add(values, steps[rest], options)
+        best = options.argmin()
+        came[j] = sources[best]
+        values[rest] = options[best] + prices[j]
+        sources[rest] = j
+    j, stop = len(ends) - 1, at[-1]
     if not last:
-        first = int(np.searchsorted(ends, ends[-1] - window))
-        j = min(range(first, n), key=lambda i: (cost[i], -at[i]))
-    cuts = []
+        places = np.arange(stop, stop - window, -1)
+        stop = int(places[(values[places % window] + INNER_CUT * places).argmin()])
+        j = sources[stop % window]
+    cuts = list(range(stop, at[j], -window))
     while j:
         i = came[j]
         cuts.append(at[j])
@@ -148,13 +124,7 @@ class _Packer:
     def _ends(self, ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sentence = np.flatnonzero(self._encoder.ends_sentence[ids]) + 1
         ends = np.union1d(np.append(doc_ends, 0), sentence)
-        gaps = np.flatnonzero(np.diff(ends) > self._window)
-        inner = [np.arange(ends[i] + self._window, ends[i + 1], self._window) for i in gaps]
         penalties = np.full(len(ends), SENTENCE_CUT)
-        if inner:
-            added = np.concatenate(inner)
-            places = np.searchsorted(ends, added)
-            ends, penalties = np.insert(ends, places, added), np.insert(penalties, places, INNER_CUT)
         penalties[np.searchsorted(ends, doc_ends)] = 0
         return ends, penalties
 
