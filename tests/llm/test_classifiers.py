@@ -98,3 +98,17 @@ def test_toxicity_jobs(spark):
     rows = toxicity.score_toxicity(documents(spark), model).collect()
     assert len(rows) == len(ODD_TEXTS) and all(r.predicted == (r.score >= 0.5) for r in rows)
     assert toxicity.learn_toxicity(labelled.limit(0)).score("any") < 0.01
+
+
+def test_few_labels_are_enough_for_toxicity():
+    """Invented sentences; five are mild insults."""
+    kind = ["the river runs past the mill", "bread needs flour and time", "our train leaves at noon", "she paints old boats", "rain fell on the hills"]
+    rude = ["you silly clown go away", "what a clown he is", "that clown knows nothing", "only a clown says so", "clown, be quiet now"]
+    model = toxicity.fit_toxicity(kind + rude, [0] * 5 + [1] * 5)
+    assert model.score("such a clown") >= 0.5
+    assert max(map(model.score, ["the garden is green", "birds sing early", "", None, *kind])) < 0.5
+
+
+def test_one_label_alone_marks_nothing_toxic():
+    for label in (0, 1):
+        assert toxicity.fit_toxicity(["one text", "another text"], [label] * 2).score("one text") < 0.5

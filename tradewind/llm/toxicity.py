@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.sampling import sample_per_class
 
-#: Texts to learn from (half of them per label), features kept, and how telling a
-#: feature must be (chi-squared of its presence against the label).
+#: Texts to learn from (half of them per label), and features kept.
 MOST_TEXTS = 8000
 MOST_FEATURES = 1500
-LEAST_CHI2 = 25.0
+#: The most that the bias may be when both labels are equally likely.  It is below 0, so
+#: that a text without any telling word isn't toxic.
+MOST_BIAS = -1.0
 
 #: Words that name groups of people; those of one line can stand for each other.
 IDENTITY_TERMS = (
@@ -94,7 +95,7 @@ def _one_of_each(texts: Sequence[str]) -> list[int]:
 
 
 def _telling(texts: Sequence[str], labels: np.ndarray) -> set[str]:
-    """The features whose presence goes with the label most surely."""
+    """The features whose presence goes with the label most surely, however few texts there are."""
     present = np.zeros((2, _BUCKETS))
     for text, label in zip(texts, labels, strict=True):
         present[int(label), _hashed(features(words_of(text)))] += 1
@@ -103,7 +104,7 @@ def _telling(texts: Sequence[str], labels: np.ndarray) -> set[str]:
     spread = np.maximum(share * (1 - share), 1e-9)
     chi2 = (present[1] / n[1] - present[0] / n[0]) ** 2 / (spread * (1 / n[0] + 1 / n[1]))
     best = np.argsort(-chi2, kind="stable")[:MOST_FEATURES]
-    chosen = {int(b) for b in best[chi2[best] >= LEAST_CHI2]}
+    chosen = {int(b) for b in best[chi2[best] > 0]}
     names: Counter[str] = Counter()
     for text in texts:
         names.update(f for f in features(words_of(text)) if zlib.crc32(f.encode()) % _BUCKETS in chosen)
@@ -129,11 +130,12 @@ def fit_toxicity(
     """``fairness`` weighs the penalty on score changes between swapped texts.
 
     ``toxic_share`` is the share of toxic texts to expect; the bias is set for it.
+    Without both labels nothing tells toxic texts from others, and all score near 0.
     """
     rows = _one_of_each(texts)
     marks = np.array([labels[r] for r in rows], bool)
     if marks.all() or not marks.any():
-        return ToxicityModel(bias=10.0 if len(marks) and marks.all() else -10.0)
+        return ToxicityModel()
     texts = [texts[r] for r in rows]
     terms = {t for group in identity_terms for t in group}
     names = sorted(_telling(texts, marks) | features(terms))
@@ -160,11 +162,11 @@ def fit_toxicity(
     curvature = 0.25 * float(np.vdot(inputs, inputs)) / len(texts) + 0.25
     scaled = np.linalg.inv((curvature + 1e-4) * np.eye(len(names)) + changes)
     for _ in range(steps):
-        miss = balance * (1 / (1 + np.exp(-np.clip(inputs @ weights + bias, -30, 30))) - marks)
-        gradient = inputs.T @ miss / len(texts) + changes @ weights + 1e-4 * weights
+        miss = balance * (1 / (1 + np.exp(-np.clip(inputs @ weights.astype(np.float32) + bias, -30, 30))) - marks)
+        gradient = inputs.T @ miss.astype(np.float32) / len(texts) + changes @ weights + 1e-4 * weights
         speed = 0.9 * speed - scaled @ gradient
         weights += speed
-        bias -= miss.mean() / curvature
+        bias = min(bias - miss.mean() / curvature, MOST_BIAS)
     share = min(max(toxic_share, 0.01), 0.99)
     kept = {f: float(w) for f, w in zip(names, weights, strict=True) if abs(w) > 1e-6}
     return ToxicityModel(kept, float(bias + np.log(share / (1 - share))))
@@ -180,7 +182,7 @@ def learn_toxicity(
     """Fit on a sample of up to ``MOST_TEXTS`` texts, in one task.
 
     NULL labels are left out and NULL texts count as empty.  Without both labels, the
-    model gives every text the score of the one it saw, or near 0 if it saw none.
+    model gives every text a score near 0.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic")
