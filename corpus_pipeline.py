@@ -27,8 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents in no language that the labelled ones are in."""
-    found = language_codes.identify_languages(docs, language_codes.learn_languages(docs))
+    """Leave out documents in no language that the labelled ones are in.
+
+    If none is labelled, only those without any letter are left out.
+    """
+    model = language_codes.learn_languages(docs)
+    found = language_codes.identify_languages(docs, model if model.languages else language_codes.any_language())
     return _without(docs, found.where(F.col("ambiguous") | (F.col("lang_pred") == language_codes.UNDETERMINED)))
 
 

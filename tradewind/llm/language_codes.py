@@ -83,6 +83,11 @@ class LanguageModel:
         return self.languages[best], float(odds[best]), bool(odds[best] < 0.5)
 
 
+def any_language() -> LanguageModel:
+    """A model for when no language is known: it takes all texts with a letter for one."""
+    return LanguageModel(["any"], codewords(1), np.zeros((FEATURES + 1, 1)))
+
+
 def fit_languages(texts: Sequence[str], languages: Sequence[str], steps: int = 100) -> LanguageModel:
     """Logistic regression for every bit of the codewords."""
     names = sorted(set(languages))
