@@ -52,8 +52,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]+", least=24),
 )
+#: From the first line of a private key to its last one.  If that is missing, the key ends
+#: with its base64 text: long pieces, or short ones that fill their line.  Line ends may be
+#: written as escapes, and blanks may stand for them.
+_PRIVATE_KEY = r"""-----BEGIN [A-Z ]*PRIVATE KEY-----(?:
+    (?:[^-]++|-(?!----))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----
+    |(?:(?:[\s"'>,]|\\[nrt])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+
+      (?:(?:[\s"'>,]|\\[nrt])*+(?:[A-Za-z0-9+/]{20,}+=*+(?:\x20[A-Za-z0-9+/]++=*+)?+
+                                 |[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?:[\r\n"']|\\[nr]|\Z))))*+
+)"""
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", re.sub(r"\n\s*", "", _PRIVATE_KEY)),
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]+", least=40),
     SecretRule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", least=20),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
