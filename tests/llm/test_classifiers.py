@@ -7,7 +7,7 @@ import random
 import numpy as np
 from odd_texts import ODD_TEXTS, documents
 
-from tradewind.llm import language_codes, toxicity
+from tradewind.llm import language_codes, sampling, toxicity
 from tradewind.llm.url_filter import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -112,3 +112,13 @@ def test_few_labels_are_enough_for_toxicity():
 def test_one_label_alone_marks_nothing_toxic():
     for label in (0, 1):
         assert toxicity.fit_toxicity(["one text", "another text"], [label] * 2).score("one text") < 0.5
+
+
+def test_samples_keep_some_rows_of_a_huge_class(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS class")
+    found = {r["class"]: r["count"] for r in sampling.sample_per_class(rows, "class", "id", 600).groupBy("class").count().collect()}
+    assert sorted(found) == [0, 1, 2] and all(140 < n < 260 for n in found.values())
+    assert sampling.sample_per_class(rows, "class", "id", 3000).count() == 3000
+    # Less than one row in a million is wanted.
+    many = spark.range(50_000_000).selectExpr("id", "1 AS class")
+    assert 0 < sampling.sample_per_class(many, "class", "id", 40).count() < 100
