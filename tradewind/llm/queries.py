@@ -11,14 +11,17 @@ from tradewind.llm import (
     language_codes,
     neighbour_partitions,
     packing,
+    phrases,
     secret_scan,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from tradewind.llm.pretokens import tokenizer_file
 from tradewind.llm.sampling import sample_per_class
+from tradewind.llm.storage import stored
 
 #: Sites that are always left out or let in, by host and start of the path.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -115,3 +118,19 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     model = toxicity_model(docs, _table(spark, source_dir, "labels"))
     return toxicity.score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, source_dir, "documents"), top=2000)
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as eight hexadecimal codes, with what that loses per vector and label."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, source_dir, "embeddings"))
+    coded = stored(coded)
+    lost = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
