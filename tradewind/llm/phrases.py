@@ -29,46 +29,53 @@ UNDETERMINED = "und"
 #: Two phrases may share a bit, which lets some rare ones through to the exact count.
 BITS = 1 << 26
 
-_RELATION = "lang string, places array<int>, phrases array<string>"
+#: Bytes of text that a task works on at once, unless a single document has more.
+AT_ONCE = 1 << 22
+
+#: The phrases stand one a line, in the order of their places.
+_RELATION = "lang string, places array<int>, phrases string"
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(BLANKS)], _KIND[list(PIECE_ENDS)] = 1, 2
 
 
-def words_of(text: bytes) -> tuple[np.ndarray, pa.Array]:
-    """The words of a text in order, A-Z in lower case, and the place of each.
+def words_of(text: bytes) -> tuple[np.ndarray, bytes]:
+    """The places of a text's words, and the words one a line, A-Z in lower case.
 
     Places count on by one within a piece and leave a gap between two pieces.
     """
     text = text.lower()  # of bytes, this changes A-Z only
     kind = _KIND[np.frombuffer(text, np.uint8)]
-    inside = np.concatenate([[False], kind == 0, [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    letters = text.translate(None, BLANKS + PIECE_ENDS)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    starts = np.flatnonzero((kind == 0) & np.concatenate([[True], kind[:-1] > 0])[: len(kind)])
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
-    new_piece = np.concatenate([[0], np.cumsum(np.diff(piece) > 0)])[: len(starts)]
-    return (np.arange(len(starts)) + new_piece).astype(np.int32), words.cast(pa.string())
+    places = np.arange(len(starts), dtype=np.int32)
+    places[1:] += np.cumsum(np.diff(piece) > 0, dtype=np.int32)
+    return places, b"\n".join(text.translate(_ONE_BLANK).split())
+
 
+#: Makes a blank of every byte that separates words or pieces, and of no other.
+_ONE_BLANK = bytes(32 if kind else byte for byte, kind in enumerate(_KIND))
 
-def _rows(langs: pa.Array, counts: np.ndarray, places: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
-    """One row of the relation per document that has any occurrence."""
-    filled = np.flatnonzero(counts)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(counts[filled])]), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(places, pa.int32()), phrases)]
-    return pa.RecordBatch.from_arrays([langs.take(pa.array(filled)), *lists], ["lang", "places", "phrases"])
+
+def _few_rows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``AT_ONCE`` bytes of the column ``text``."""
+    for batch in batches:
+        before = np.cumsum(pc.binary_length(batch[text]).to_numpy()) // AT_ONCE
+        cuts = np.flatnonzero(np.diff(before)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per document with any word: ``lang``, ``places`` and the word at each (``phrases``)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [words_of(text.as_buffer().to_pybytes()) for text in batch.column(1)]
-            if found:
-                places, words = zip(*found, strict=True)
-                yield _rows(batch.column(0), np.array([*map(len, words)]), np.concatenate(places), pa.concat_arrays(words))
+        for batch in _few_rows(batches, "text"):
+            places, words = zip(*(words_of(text.as_buffer().to_pybytes()) for text in batch["text"]), strict=True)
+            filled = np.flatnonzero([*map(len, places)])
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, places)], dtype=np.int32), np.concatenate(places))
+            rows = pa.RecordBatch.from_arrays([batch["lang"], lists, pa.array(words).cast(pa.string())], ["lang", "places", "phrases"])
+            yield rows.take(pa.array(filled))
 
     lang, text = F.coalesce(lang_col, F.lit(UNDETERMINED)), F.coalesce(text_col, F.lit(""))
     return docs.select(lang.alias("lang"), text.cast("binary").alias("text")).mapInArrow(split, _RELATION)
@@ -76,8 +83,15 @@ def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
 def count_phrases(occurrences: DataFrame) -> DataFrame:
     """How often each phrase of a relation occurs per language: ``lang``, ``phrase``, ``n``."""
-    each = occurrences.select("lang", F.explode("phrases").alias("phrase"))
-    return each.groupBy("lang", "phrase").agg(F.count("*").alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_rows(batches, "phrases"):
+            lines = pc.split_pattern(batch["phrases"], "\n")
+            each = pa.table({"lang": batch["lang"].take(pc.list_parent_indices(lines)), "phrase": lines.flatten()})
+            yield from each.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).to_batches()
+
+    counts = occurrences.select("lang", "phrases").mapInArrow(count, "lang string, phrase string, count_all bigint")
+    return counts.groupBy("lang", "phrase").agg(F.sum("count_all").alias("n"))
 
 
 def _bit_of(phrases: pa.Array, among: int) -> np.ndarray:
@@ -110,20 +124,24 @@ def longer_occurrences(occurrences: DataFrame, frequent: np.ndarray) -> DataFram
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
-            row, place, phrase = np.repeat(np.arange(len(batch)), sizes), batch.column(1).flatten().to_numpy(), batch.column(2).flatten()
-            known = phrase.dictionary_encode()
-            bit = _bit_of(known.dictionary, 8 * len(frequent))
+        for batch in _few_rows(batches, "phrases"):
+            row = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+            place = batch["places"].flatten().to_numpy()
+            known = pc.split_pattern(batch["phrases"], "\n").flatten().dictionary_encode()
+            phrases, phrase = known.dictionary, known.indices.to_numpy()
+            bit = _bit_of(phrases, 8 * len(frequent))
             is_frequent = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            kept = np.flatnonzero(is_frequent[known.indices.to_numpy()])
-            row, place = row[kept], place[kept]
+            kept = np.flatnonzero(is_frequent[phrase])
+            row, place, phrase = row[kept], place[kept], phrase[kept]
             first = np.flatnonzero((np.diff(place) == 1) & (np.diff(row) == 0))
-            words = pc.split_pattern(known.dictionary, " ", max_splits=1, reverse=True)
-            last_word = words.flatten().take(pa.array(words.offsets.to_numpy()[1:] - 1)).take(known.indices)
-            longer = pc.binary_join_element_wise(phrase.take(pa.array(kept[first])), last_word.take(pa.array(kept[first + 1])), " ")
-            if len(first):
-                yield _rows(batch.column(0), np.bincount(row[first], minlength=len(batch)), place[first], longer)
+            words = pc.split_pattern(phrases, " ", max_splits=1, reverse=True)
+            last_words = words.flatten().take(pa.array(words.offsets.to_numpy()[1:] - 1))
+            longer = pc.binary_join_element_wise(phrases.take(pa.array(phrase[first])), last_words.take(pa.array(phrase[first + 1])), " ")
+            filled, sizes = np.unique(row[first], return_counts=True)
+            ends = np.cumsum([0, *sizes], dtype=np.int32)
+            lines = pc.binary_join(pa.ListArray.from_arrays(ends, longer), "\n")
+            lists = pa.ListArray.from_arrays(ends, place[first])
+            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(filled)), lists, lines], ["lang", "places", "phrases"])
 
     return occurrences.mapInArrow(extend, _RELATION)
 
