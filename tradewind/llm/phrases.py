@@ -10,12 +10,13 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.storage import stored
@@ -29,7 +30,9 @@ UNDETERMINED = "und"
 #: Two phrases may share a bit, which lets some rare ones through to the exact count.
 BITS = 1 << 26
 
-#: Bytes of text that a task works on at once, unless a single document has more.
+#: Documents that are handed to Python at once, and bytes of text that it then gathers.
+#: Spark's usual 10,000 documents would take much memory on both sides.
+DOCUMENTS_AT_ONCE = 256
 AT_ONCE = 1 << 22
 
 #: The phrases stand one a line, in the order of their places.
@@ -56,21 +59,36 @@ def words_of(text: bytes) -> tuple[np.ndarray, bytes]:
 _ONE_BLANK = bytes(32 if kind else byte for byte, kind in enumerate(_KIND))
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand ``DOCUMENTS_AT_ONCE`` rows to Python at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, DOCUMENTS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``AT_ONCE`` bytes of the column ``text``."""
+    some, size = [], 0
     for batch in batches:
-        before = np.cumsum(pc.binary_length(batch[text]).to_numpy()) // AT_ONCE
-        cuts = np.flatnonzero(np.diff(before)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-            if end > start:
-                yield batch.slice(start, end - start)
+        some.append(batch)
+        size += batch[text].nbytes
+        if size >= AT_ONCE:
+            yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+            some, size = [], 0
+    if some:
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
 
 
 def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per document with any word: ``lang``, ``places`` and the word at each (``phrases``)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches, "text"):
+        for batch in _gathered(batches, "text"):
             places, words = zip(*(words_of(text.as_buffer().to_pybytes()) for text in batch["text"]), strict=True)
             filled = np.flatnonzero([*map(len, places)])
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, places)], dtype=np.int32), np.concatenate(places))
@@ -85,7 +103,7 @@ def count_phrases(occurrences: DataFrame) -> DataFrame:
     """How often each phrase of a relation occurs per language: ``lang``, ``phrase``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches, "phrases"):
+        for batch in _gathered(batches, "phrases"):
             lines = pc.split_pattern(batch["phrases"], "\n")
             each = pa.table({"lang": batch["lang"].take(pc.list_parent_indices(lines)), "phrase": lines.flatten()})
             yield from each.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).to_batches()
@@ -124,7 +142,7 @@ def longer_occurrences(occurrences: DataFrame, frequent: np.ndarray) -> DataFram
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_rows(batches, "phrases"):
+        for batch in _gathered(batches, "phrases"):
             row = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
             place = batch["places"].flatten().to_numpy()
             known = pc.split_pattern(batch["phrases"], "\n").flatten().dictionary_encode()
@@ -150,13 +168,14 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, text_col:
     """All phrases of up to ``max_words`` words with at least ``min_count`` occurrences in
     their language (``lang``, ``phrase``, ``words``, ``n``), and the number of words per
     language (``lang``, ``n``)."""
-    occurrences = stored(word_occurrences(docs, text_col, lang_col))
-    counts = stored(count_phrases(occurrences))
+    with _small_batches(docs.sparkSession):
+        occurrences = stored(word_occurrences(docs, text_col, lang_col))
+        counts = stored(count_phrases(occurrences))
+        levels = [counts.where(F.col("n") >= min_count)]
+        for _ in range(1, max_words):
+            occurrences = stored(longer_occurrences(occurrences, phrase_bits(levels[-1])))
+            levels.append(stored(count_phrases(occurrences).where(F.col("n") >= min_count)))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    levels = [counts.where(F.col("n") >= min_count)]
-    for _ in range(1, max_words):
-        occurrences = stored(longer_occurrences(occurrences, phrase_bits(levels[-1])))
-        levels.append(stored(count_phrases(occurrences).where(F.col("n") >= min_count)))
     found = levels[0].withColumn("words", F.lit(1))
     for words, level in enumerate(levels[1:], 2):
         found = found.unionByName(level.withColumn("words", F.lit(words)))
