@@ -33,7 +33,7 @@ BITS = 1 << 26
 #: Documents that are handed to Python at once, and bytes of text that it then gathers.
 #: Spark's usual 10,000 documents would take much memory on both sides.
 DOCUMENTS_AT_ONCE = 256
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 20
 
 #: The phrases stand one a line, in the order of their places.
 _RELATION = "lang string, places array<int>, phrases string"
