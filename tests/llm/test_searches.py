@@ -73,3 +73,15 @@ def test_neighbours_reach_the_recall(spark, small_groups):
         assert [r for r, _, _ in sorted(results)] == list(range(1, len(results) + 1))
         assert [(-s, i) for _, i, s in sorted(results)] == sorted((-s, i) for _, i, s in results)
         assert all(i != q and abs(s - exact[q] @ exact[i]) < 1e-9 for _, i, s in results)
+
+
+def test_every_query_gets_all_neighbours_in_small_clusters(spark):
+    draw = np.random.default_rng(2)
+    for clusters, size in ((12, 13), (30, 12)):
+        rows = np.repeat(draw.normal(size=(clusters, 8)), size, axis=0) + draw.normal(size=(clusters * size, 8)) * 0.01
+        rows = rows.astype(np.float32)
+        found = neighbour_partitions.nearest_neighbours(table(spark, rows), F.col("id") % 20 == 0)
+        met = {(r.query_id, r.vec_id) for r in found.collect()}
+        wanted = {(q, i) for q, _, i, _ in brute_force(rows.astype(float), 20)}
+        assert len(met) == len(wanted)
+        assert len(met & wanted) >= 0.9 * len(wanted)

@@ -9,7 +9,6 @@ than half of the odds, the text is marked ambiguous.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,12 +25,16 @@ FEATURES = 1 << 13
 MOST_TEXTS = 2400
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes for the trigrams: letters in lower case, one blank for everything else.
 _FOLD = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 _SLICE = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as a raised two or a Roman numeral are not."""
+    return any(map(str.isalpha, text))
+
+
 def codewords(languages: int, seed: int = 7) -> np.ndarray:
     """One row of -1 and 1 per language, as far apart as can be had.
 
@@ -69,7 +72,7 @@ class LanguageModel:
 
     def decode(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether no language stands out."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNDETERMINED, 0.0, False
         total, n = np.zeros(self.codes.shape[1]), 0
         for codes in trigram_codes(text):
@@ -125,7 +128,7 @@ def learn_languages(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [p for b in batches for p in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)]
-        pairs = sorted((lang, text) for text, lang in pairs if text and _LETTER.search(text))
+        pairs = sorted((lang, text) for text, lang in pairs if text and has_letter(text))
         if pairs:
             model = fit_languages([t for _, t in pairs], [lang for lang, _ in pairs])
             weights = model.weights.astype(np.float32).tobytes()
