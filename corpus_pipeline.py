@@ -13,49 +13,55 @@ from pyspark.sql import functions as F
 from tradewind.llm import language_codes, packing, queries, secret_scan, simhash, toxicity
 from tradewind.llm.pretokens import tokenizer_file
 from tradewind.llm.storage import stored
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+from tradewind.llm.text_filter import keep_texts
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic."""
+    """Leave out every document whose own text scores as toxic.  A NULL text counts as empty."""
     model = queries.toxicity_model(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where("predicted = 1"))
+    return keep_texts(docs, lambda text: model.score(text) < 0.5)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out documents in no language that the labelled ones are in.
 
-    If none is labelled, only those without any letter are left out.
+    If none is labelled, only those without any letter are left out.  NULL texts have none.
     """
-    model = language_codes.learn_languages(docs)
-    found = language_codes.identify_languages(docs, model if model.languages else language_codes.any_language())
-    return _without(docs, found.where(F.col("ambiguous") | (F.col("lang_pred") == language_codes.UNDETERMINED)))
+    learned = language_codes.learn_languages(docs)
+    model = learned if learned.languages else language_codes.any_language()
+
+    def is_known(text: str | None) -> bool:
+        language, _, ambiguous = model.decode(text)
+        return language != language_codes.UNDETERMINED and not ambiguous
+
+    return keep_texts(docs, is_known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Of repeated rows with that id one stays.  Documents without an id all stay.
+    Documents are told apart by id and text, so different texts under one id, or without
+    any, are each judged alone.  Of repeated rows one stays.  NULL and empty texts are
+    copies of each other.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = stored(groups.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(once.select(docs.columns))
+    document = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
+    keyed = docs.withColumn("document", document)
+    groups = simhash.near_duplicates(keyed, id_col="document")
+    kept = groups.where("document = component_id").select("document").distinct()
+    repeated = stored(groups.groupBy("document").count().where("count > 1").select("document"))
+    first = keyed.join(kept, "document", "left_semi")
+    once = first.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+    return first.join(repeated, "document", "left_anti").unionByName(once).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace passwords, keys and other secrets in the texts."""
+    """Replace passwords, keys and other secrets in the texts.  NULL texts and repeated rows stay."""
     clean = secret_scan.redact_secrets(docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of at most 1024 tokens."""
+    """Lay the documents out in sequences of at most 1024 tokens.  A NULL text counts as empty."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
