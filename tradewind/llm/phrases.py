@@ -4,7 +4,7 @@ The texts become a relation of occurrences: per document, the places of its word
 order.  Phrases grow by one word at a time: each stored relation keeps only occurrences
 of frequent phrases, is merge-joined with itself at the next place of the same piece of
 text, and is counted by phrase.  Documents never leave their task; only counts are
-shuffled.
+shuffled, and phrases that are rare for certain are ruled out by short hashes first.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ UNDETERMINED = "und"
 #: Two phrases may share a bit, which lets some rare ones through to the exact count.
 BITS = 1 << 26
 
+#: Bits of a phrase's hash by which it is counted roughly, how many of them a task
+#: gathers before it passes their counts on, and about how many land in one group.
+HASH_BITS = 40
+HASHES_AT_ONCE = 1 << 20
+HASHES_IN_GROUP = 1 << 22
+
 #: Documents that are handed to Python at once, and bytes of text that it then gathers.
 #: Spark's usual 10,000 documents would take much memory on both sides.
 DOCUMENTS_AT_ONCE = 256
@@ -99,41 +105,108 @@ def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return docs.select(lang.alias("lang"), text.cast("binary").alias("text")).mapInArrow(split, _RELATION)
 
 
-def count_phrases(occurrences: DataFrame) -> DataFrame:
-    """How often each phrase of a relation occurs per language: ``lang``, ``phrase``, ``n``."""
+def count_phrases(occurrences: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """How often each phrase of a relation occurs per language: ``lang``, ``phrase``, ``n``.
+
+    With a table of bits in ``among``, only phrases whose bit is set are counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches, "phrases"):
             lines = pc.split_pattern(batch["phrases"], "\n")
-            each = pa.table({"lang": batch["lang"].take(pc.list_parent_indices(lines)), "phrase": lines.flatten()})
+            phrases, row = lines.flatten(), pc.list_parent_indices(lines)
+            if among is not None:
+                kept = pa.array(np.flatnonzero(_has_bit(among, _hashes(phrases))))
+                phrases, row = phrases.take(kept), row.take(kept)
+            each = pa.table({"lang": batch["lang"].take(row), "phrase": phrases})
             yield from each.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).to_batches()
 
     counts = occurrences.select("lang", "phrases").mapInArrow(count, "lang string, phrase string, count_all bigint")
     return counts.groupBy("lang", "phrase").agg(F.sum("count_all").alias("n"))
 
 
-def _bit_of(phrases: pa.Array, among: int) -> np.ndarray:
-    return pd.util.hash_array(phrases.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(among)
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(phrases.to_numpy(zero_copy_only=False), categorize=False) >> np.uint64(64 - HASH_BITS)
 
 
-def phrase_bits(frequent: DataFrame) -> np.ndarray:
-    """A table of ``BITS`` bits in which every phrase of ``frequent`` has its bit set."""
-    size = BITS
+def _has_bit(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % np.uint64(8 * len(table))
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_bit_of(batch.column(0), size).astype(np.int64))], ["bit"])
 
-    bits = frequent.select("phrase").mapInArrow(place, "bit bigint")
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table of ``BITS`` bits in which every hash of ``hashes`` (column ``hash``) has its bit set."""
+    bits = hashes.select((F.col("hash") % BITS).alias("bit"))
     lots = bits.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("lot")).agg(
         F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits")
     )
-    table = np.zeros(size // 8, np.uint8)
+    table = np.zeros(BITS // 8, np.uint8)
     for row in lots.collect():  # as large as the table at most
         table[(row.lot - 1) * len(row.bits) :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return table
 
 
+def phrase_bits(frequent: DataFrame) -> np.ndarray:
+    """A table of bits in which every phrase of ``frequent`` has its bit set."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0)).astype(np.int64))], ["hash"])
+
+    return bit_table(frequent.select("phrase").mapInArrow(place, "hash bigint"))
+
+
+def _planes(numbers: np.ndarray, size: int) -> bytes:
+    """Whole numbers of ``size`` bytes, all their first bytes first: zeros side by side compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def _from_planes(data: bytes, size: int) -> np.ndarray:
+    numbers = np.zeros((len(data) // size, 8), np.uint8)
+    numbers[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return numbers.view("<u8").ravel()
+
+
+def maybe_frequent(occurrences: DataFrame, min_count: int) -> np.ndarray:
+    """A table of bits in which every phrase with ``min_count`` occurrences has its bit set.
+
+    Most phrases are rare, and their texts would make up nearly all of a shuffle.  So short
+    hashes are counted first, as the distances between neighbours in sorted order.  Phrases
+    that share a hash or a bit let some rare ones through, never a frequent one out.
+    """
+    total = occurrences.agg(F.sum(F.size("places"))).first()[0] or 0
+    groups = 1 + total // HASHES_IN_GROUP
+    width = np.uint64(-(-(1 << HASH_BITS) // groups))
+
+    def parts(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *gathered]), return_counts=True)
+        ends = np.flatnonzero(np.diff(hashes // width)) + 1
+        some = [(h, c) for h, c in zip(np.split(hashes, ends), np.split(counts, ends), strict=True) if len(h)]
+        group = pa.array([int(h[0] // width) for h, _ in some], pa.int64())
+        steps = pa.array([_planes(np.diff(h, prepend=np.uint64(0)), 5) for h, _ in some], pa.binary())
+        times = pa.array([_planes(np.minimum(c, min_count), 4) for _, c in some], pa.binary())
+        return pa.RecordBatch.from_arrays([group, steps, times], ["part", "steps", "times"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = []
+        for batch in _gathered(batches, "phrases"):
+            some.append(_hashes(pc.split_pattern(batch["phrases"], "\n").flatten()))
+            if sum(map(len, some)) >= HASHES_AT_ONCE:
+                yield parts(some)
+                some = []
+        yield parts(some)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        hashes = np.concatenate([_from_planes(steps.as_py(), 5).cumsum(dtype=np.uint64) for steps in part["steps"]])
+        counts = np.concatenate([_from_planes(times.as_py(), 4).astype(np.int64) for times in part["times"]])
+        hashes, place = np.unique(hashes, return_inverse=True)
+        often = np.bincount(place, counts) >= min_count
+        return pa.table({"hash": hashes[often].astype(np.int64)})
+
+    rough = occurrences.select("phrases").mapInArrow(gather, "part bigint, steps binary, times binary")
+    return bit_table(rough.groupBy("part").applyInArrow(add_up, "hash bigint"))
+
+
 def longer_occurrences(occurrences: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Occurrences of phrases one word longer, both of whose shorter parts are frequent.
 
@@ -147,9 +220,7 @@ def longer_occurrences(occurrences: DataFrame, frequent: np.ndarray) -> DataFram
             place = batch["places"].flatten().to_numpy()
             known = pc.split_pattern(batch["phrases"], "\n").flatten().dictionary_encode()
             phrases, phrase = known.dictionary, known.indices.to_numpy()
-            bit = _bit_of(phrases, 8 * len(frequent))
-            is_frequent = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            kept = np.flatnonzero(is_frequent[phrase])
+            kept = np.flatnonzero(_has_bit(frequent, _hashes(phrases))[phrase])
             row, place, phrase = row[kept], place[kept], phrase[kept]
             first = np.flatnonzero((np.diff(place) == 1) & (np.diff(row) == 0))
             words = pc.split_pattern(phrases, " ", max_splits=1, reverse=True)
@@ -174,7 +245,8 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, text_col:
         levels = [counts.where(F.col("n") >= min_count)]
         for _ in range(1, max_words):
             occurrences = stored(longer_occurrences(occurrences, phrase_bits(levels[-1])))
-            levels.append(stored(count_phrases(occurrences).where(F.col("n") >= min_count)))
+            counted = count_phrases(occurrences, maybe_frequent(occurrences, min_count))
+            levels.append(stored(counted.where(F.col("n") >= min_count)))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     found = levels[0].withColumn("words", F.lit(1))
     for words, level in enumerate(levels[1:], 2):
@@ -227,8 +299,12 @@ def collocations(
         f"longer IS NULL OR 100 * cast(longer AS decimal(20)) < {contained_percent} * cast(a AS decimal(20))"
     )
 
-    best = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each share first, so that no task sorts all phrases of a language.
+    order = [F.desc("weakest.score"), F.desc("a"), F.asc("phrase")]
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    best = Window.partitionBy("lang").orderBy(*order)
+    ahead = free.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+    ranked = ahead.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"
     )
