@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.storage import stored
+from tradewind.llm.storage import release, stored
 
 #: What ends a piece of text (phrases don't cross it), and what separates words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -105,20 +105,15 @@ def word_occurrences(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     return docs.select(lang.alias("lang"), text.cast("binary").alias("text")).mapInArrow(split, _RELATION)
 
 
-def count_phrases(occurrences: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of a relation occurs per language: ``lang``, ``phrase``, ``n``.
-
-    With a table of bits in ``among``, only phrases whose bit is set are counted.
-    """
+def count_phrases(occurrences: DataFrame, among: np.ndarray) -> DataFrame:
+    """How often each phrase whose bit is set in ``among`` occurs per language: ``lang``, ``phrase``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches, "phrases"):
             lines = pc.split_pattern(batch["phrases"], "\n")
             phrases, row = lines.flatten(), pc.list_parent_indices(lines)
-            if among is not None:
-                kept = pa.array(np.flatnonzero(_has_bit(among, _hashes(phrases))))
-                phrases, row = phrases.take(kept), row.take(kept)
-            each = pa.table({"lang": batch["lang"].take(row), "phrase": phrases})
+            kept = pa.array(np.flatnonzero(_has_bit(among, _hashes(phrases))))
+            each = pa.table({"lang": batch["lang"].take(row.take(kept)), "phrase": phrases.take(kept)})
             yield from each.group_by(["lang", "phrase"]).aggregate([([], "count_all")]).to_batches()
 
     counts = occurrences.select("lang", "phrases").mapInArrow(count, "lang string, phrase string, count_all bigint")
@@ -239,15 +234,19 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, text_col:
     """All phrases of up to ``max_words`` words with at least ``min_count`` occurrences in
     their language (``lang``, ``phrase``, ``words``, ``n``), and the number of words per
     language (``lang``, ``n``)."""
+    levels = []
     with _small_batches(docs.sparkSession):
-        occurrences = stored(word_occurrences(docs, text_col, lang_col))
-        counts = stored(count_phrases(occurrences))
-        levels = [counts.where(F.col("n") >= min_count)]
-        for _ in range(1, max_words):
-            occurrences = stored(longer_occurrences(occurrences, phrase_bits(levels[-1])))
-            counted = count_phrases(occurrences, maybe_frequent(occurrences, min_count))
-            levels.append(stored(counted.where(F.col("n") >= min_count)))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
+        occurrences = stored(word_occurrences(docs, text_col, lang_col), "zstd")
+        totals = stored(occurrences.groupBy("lang").agg(F.sum(F.size("places")).alias("n")))
+        while True:
+            counts = count_phrases(occurrences, maybe_frequent(occurrences, min_count))
+            levels.append(stored(counts.where(F.col("n") >= min_count)))
+            if len(levels) == max_words:
+                break
+            shorter = occurrences
+            occurrences = stored(longer_occurrences(shorter, phrase_bits(levels[-1])), "zstd")
+            release(shorter)
+        release(occurrences)
     found = levels[0].withColumn("words", F.lit(1))
     for words, level in enumerate(levels[1:], 2):
         found = found.unionByName(level.withColumn("words", F.lit(words)))
