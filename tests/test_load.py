@@ -51,8 +51,8 @@ def test_full_load_report_replay_and_rejects(spark, scratch_dir):
     before = ws.current().fact_order.count()
     again, rep2 = L.run_load(spark, src, store, "full", T0 + 10 * H, batch_id=batch)
     assert again == batch and _report(rep2) == r
-    assert len(ws.applied_batches()) == 1 and ws.current().fact_order.count() == before
-    wm = {x["entity_name"] for x in ws.read_state(ws.applied_batches()[0])[1].collect()}
+    assert ws.ledger().count() == 1 and ws.current().fact_order.count() == before
+    wm = {x["entity_name"] for x in ws.read_state(ws.last_applied())[1].collect()}
     assert "orders" in wm and "order_lines" not in wm
 
 

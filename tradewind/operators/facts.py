@@ -402,6 +402,20 @@ def tombstone_lines(lines: DataFrame, line_ids: DataFrame, cutoff: datetime) ->
     ).drop("__lid")
 
 
+def mark_deleted(rows: DataFrame, gone: DataFrame, key: str, cutoff: datetime | None = None) -> DataFrame:
+    """Rows whose ``key`` is in ``gone`` become deleted.
+
+    With a cutoff their version rises to at least that, so older replays cannot revive them.
+    """
+    ids = gone.select(F.col(key).alias("__gone")).distinct()
+    is_gone = F.col("__gone").isNotNull()
+    cols = {"is_deleted": F.col("is_deleted") | is_gone}
+    if cutoff:
+        version = F.col("source_updated_at")
+        cols["source_updated_at"] = F.when(is_gone, F.greatest(version, ts_lit(cutoff))).otherwise(version)
+    return rows.join(ids, rows[key] == ids["__gone"], "left").withColumns(cols).drop("__gone")
+
+
 def tombstone_orders(
     orders: DataFrame,
     lines: DataFrame,
@@ -409,25 +423,12 @@ def tombstone_orders(
     order_ids: DataFrame,
     cutoff: datetime,
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Orders missing from a complete order-id snapshot become deleted, cascading to
-    their lines and social facts.  The version rises to at least the cutoff on every
-    newer snapshot, so older replays cannot revive them.
+    """Orders missing from a complete order-id snapshot become deleted, with their lines
+    and social facts.
     """
-    present = order_ids.select(F.col("order_id").alias("__oid")).distinct()
-    gone_ids = orders.select("order_id").join(
-        present, F.col("order_id") == F.col("__oid"), "left_anti"
-    ).select(F.col("order_id").alias("__gone"))
-
-    def mark(df: DataFrame, version: str | None) -> DataFrame:
-        j = df.join(gone_ids, df["order_id"] == gone_ids["__gone"], "left")
-        gone = F.col("__gone").isNotNull()
-        cols = {"is_deleted": F.col("is_deleted") | gone}
-        if version:
-            cols[version] = F.when(gone, F.greatest(version, ts_lit(cutoff))).otherwise(F.col(version))
-        return j.withColumns(cols).drop("__gone")
-
+    gone = orders.select("order_id").join(order_ids, "order_id", "left_anti")
     return (
-        mark(orders, "source_updated_at"),
-        mark(lines, "source_updated_at"),
-        mark(social, None) if social is not None else None,
+        mark_deleted(orders, gone, "order_id", cutoff),
+        mark_deleted(lines, gone, "order_id", cutoff),
+        mark_deleted(social, gone, "order_id") if social is not None else None,
     )

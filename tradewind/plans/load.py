@@ -1,24 +1,17 @@
 """Load jobs: full and incremental batches into a stored warehouse, all or nothing.
 
-Layout under the store root (plain Parquet, one writer per warehouse):
-
-* ``stg/<dataset>/batch_id=<id>/attempt=<n>``: the staged extract of a batch;
-* ``tables/<table>/batch_id=<id>/attempt=<n>``: the full warehouse table after a batch;
-* ``etl/rejected_row``, ``etl/watermark``, ``etl/snapshot_state``: per batch attempt;
-* ``etl/load_batch/batch_id=<id>/attempt=<n>``: the ledger row, written last.
-
-A batch is applied once its ledger row exists with a succeeded status; readers
-take the tables of the most recently created applied batch, so a crash before the
-ledger row leaves the previous state in force.  Every attempt writes to fresh
-paths, so nothing is overwritten or deleted.  Replaying a succeeded batch id
-changes nothing; a failed one may be rerun.
+A load stages the extracts, works out which stored rows they change and hands those to
+the store (see ``plans.store`` for how it lies on disk).  An incremental load stages
+changed rows only; the ids of the orders they touch then decide which orders, lines and
+social facts are worked out anew.
+
+Replaying a succeeded batch id changes nothing; a failed one may be rerun.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +24,16 @@ from tradewind.operators import extracts as X
 from tradewind.operators import facts as FX
 from tradewind.operators import payments as P
 from tradewind.operators import quality as Q
+from tradewind.plans.store import (
+    SNAPSHOT_STATE_SCHEMA,
+    TABLE_KEYS,
+    WATERMARK_SCHEMA,
+    StoredTable,
+    WarehouseStore,
+    changed_rows,
+)
 from tradewind.plans.warehouse import (
     STAGED_DATASETS,
-    WAREHOUSE_TABLES,
     Warehouse,
     all_channel_captures,
     build_warehouse,
@@ -45,7 +45,6 @@ from tradewind.sources import SOURCE_SCHEMAS, SOURCE_TABLES, Source, latest_chan
 from tradewind.sources.tables import CHANGE_COLUMN
 
 EPOCH = datetime(1970, 1, 1)
-APPLIED = ("SUCCEEDED", "SUCCEEDED_WITH_REJECTS")
 
 
 # Warehouse tables in the order a load finishes them: each after every table it is
@@ -90,20 +89,6 @@ SNAPSHOT_WATERMARKS: tuple[tuple[str, str, str], ...] = (
 )
 REJECTING_DATASETS = {"order_lines": "order_lines", "movements": "inventory_movements", "channel_stock": "sku_on_channel"}
 
-WATERMARK_SCHEMA = T.StructType(
-    [
-        T.StructField("entity_name", T.StringType()),
-        T.StructField("last_changed_at", T.TimestampNTZType()),
-        T.StructField("last_source_id", T.LongType()),
-    ]
-)
-SNAPSHOT_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("entity_name", T.StringType()),
-        T.StructField("snapshot_cutoff", T.TimestampNTZType()),
-        T.StructField("batch_created_at", T.TimestampNTZType()),
-    ]
-)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("entity_name", T.StringType()),
@@ -176,6 +161,36 @@ def changed_since(src: Source, table: str, start: datetime) -> DataFrame:
     return src.raw(table).filter(F.col(CHANGE_COLUMN[table]) >= ts_lit(start))
 
 
+def stage_changes(src: Source, at: datetime, watermarks: DataFrame | None, overlap_minutes: int) -> dict[str, DataFrame]:
+    """Change datasets staged from each one's watermark less the overlap, up to ``at``.
+
+    Source rows are left out before the latest row per id is chosen, so that old ones are
+    neither sorted nor shuffled.
+    """
+    marks = {} if watermarks is None else {r[0]: (r[1], r[2]) for r in watermarks.collect()}
+    starts = {dataset: window_start(marks.get(entity), overlap_minutes) for dataset, entity, _ in CHANGE_DATASETS}
+    recent = {t: changed_since(src, t, starts[dataset][0]) for dataset, t in WINDOWED_TABLES.items()}
+    staged = {dataset: stage(src.with_frames(recent), at)[dataset] for dataset in WINDOWED_TABLES}
+
+    orders = src.with_frames({"shop_orders": changed_since(src, "shop_orders", starts["orders"][0])})
+    window = keyset_window(X.order_versions(orders), "order_updated_at", "order_id", *starts["orders"], at)
+    changed = X.extract_orders(orders).join(window.select("order_id"), "order_id", "left_semi")
+
+    # An event counts as changed when its order is.
+    since = starts["status_history"][0]
+    touched = src["shop_orders"].where(F.col("updated_at") >= ts_lit(since)).select(F.col("id").alias("touched_id")).distinct()
+    events = src["order_status_history"]
+    near = events.join(touched, F.col("orders_id") == F.col("touched_id"), "left").where(
+        (F.col("created_at") >= ts_lit(since)) | F.col("touched_id").isNotNull()
+    )
+    staged["status_history"] = X.extract_status_history(src.with_frames({"order_status_history": near.select(*events.columns)}))
+    for dataset, _, id_col in CHANGE_DATASETS:
+        if dataset != "orders":
+            ts = "movement_at" if dataset == "movements" else "changed_at"
+            staged[dataset] = keyset_window(staged[dataset], ts, id_col, *starts[dataset], at)
+    return {"orders": changed, **staged}
+
+
 def arrived_rows(dataset: str, staged: DataFrame, arrived: Mapping[str, DataFrame]) -> DataFrame:
     """Staged rows whose source rows have just arrived, however old their change time.
 
@@ -284,16 +299,6 @@ def advance_snapshot_state(
     return state.join(admitted.select("entity_name"), "entity_name", "left_anti").unionByName(admitted)
 
 
-@dataclass
-class BatchResult:
-    """Outcome of applying one staged batch: the next state and its bookkeeping."""
-
-    warehouse: Warehouse
-    rejects: DataFrame
-    admission: DataFrame
-    reject_counts: dict[str, int] = field(default_factory=dict)
-
-
 def _rejects_frame(lines_rej: DataFrame, mov_rej: DataFrame, stock_rej: DataFrame) -> DataFrame:
     reason_line = (
         F.when(~F.col("order_known") & ~F.col("sku_known"), "unknown_order_and_sku")
@@ -321,237 +326,171 @@ def _rejects_frame(lines_rej: DataFrame, mov_rej: DataFrame, stock_rej: DataFram
     return a.unionByName(b).unionByName(c)
 
 
+class Batch:
+    """One load attempt's view of the stored warehouse: the tables so far, and what it puts."""
+
+    def __init__(self, store: WarehouseStore, batch_id: str, attempt: str, tables: Mapping[str, StoredTable]) -> None:
+        self.store, self.batch_id, self.attempt = store, batch_id, attempt
+        self.tables = dict(tables)
+        self.kept: list[str] = []
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(self.tables[name])
+
+    def near(self, name: str, ids: DataFrame) -> DataFrame:
+        return self.store.near(self.tables[name], ids)
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows for later steps of this batch; ``clear`` removes them."""
+        self.kept.append(name)
+        return self.store.write("work", name, self.batch_id, self.attempt, df)
+
+    def clear(self) -> None:
+        while self.kept:
+            self.store.remove("work", self.kept.pop(), self.batch_id, self.attempt)
+
+    def put(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add or replace rows of a table; returns them read back."""
+        table = self.tables.get(name) or self.store.new_table(name, rows)
+        self.tables[name], changed = self.store.put(table, self.batch_id, self.attempt, rows)
+        return changed
+
+    def upsert(self, name: str, rows: DataFrame, version: str | None = None) -> DataFrame:
+        """Put the rows that are new or replace a stored one; the others are left alone."""
+        return self.put(name, changed_rows(self.near(name, rows), rows, TABLE_KEYS[name], version))
+
+
 def apply_batch(
-    state: Warehouse | None,
+    batch: Batch,
     staged: Mapping[str, DataFrame],
     cutoff: datetime,
     captures: DataFrame,
     line_ids: DataFrame,
     order_ids: DataFrame,
+    receipts: DataFrame,
     admission: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-    keep: Callable[[str, DataFrame], DataFrame] | None = None,
-    receipts: DataFrame | None = None,
-) -> BatchResult:
-    """Next warehouse state from the stored state and one staged batch.
-
-    ``keep(name, table)`` may store a finished table and return it read back.  It
-    is called as soon as each table is final, in ``LOAD_ORDER``, so the tables built
-    from it (the social facts and the date dimension read the order fact, for
-    example) read the stored copy instead of recomputing its plan.
-
-    Order of work: dimensions and promotion snapshots; orders with their derived
-    delivery, then late delivery events and return ``receipts``; reserves, payments, events; lines that pass
-    the reject check; tombstones from admitted id snapshots; movements and stock
-    snapshots; social facts recomputed from the stored facts.
+) -> DataFrame:
+    """Fold one staged batch into the stored warehouse; returns the rejected rows.
+
+    Tables are put in an order in which each comes after those it is built from, so that
+    later ones read stored rows instead of repeating their plans.
     """
     admitted = {r["entity_name"]: r["admitted"] for r in admission.collect()}
-    staged_sku_ids = staged["skus"].select("sku_id")
-    staged_order_ids = staged["orders"].select("order_id")
-    if state is None:
-        known_orders, known_skus = staged_order_ids, staged_sku_ids
-    else:
-        known_orders = state.fact_order.select("order_id").unionByName(staged_order_ids)
-        known_skus = state.dim_sku.filter(F.col("sku_id") != 0).select("sku_id").unionByName(staged_sku_ids)
-    chan_ids = staged["channels"].select("channel_id")
-    if state is not None:
-        chan_ids = state.dim_channel.filter(F.col("channel_id") != 0).select("channel_id").unionByName(chan_ids)
-    lines_rej = FX.reject_order_lines(staged["order_lines"], known_orders, known_skus)
-    mov_rej = FX.reject_movements(staged["movements"], known_skus)
-    stock_rej = Q.reject_channel_stock(staged["channel_stock"], known_skus, chan_ids, settings.broadcast_max_rows)
-    rejects = _rejects_frame(lines_rej, mov_rej, stock_rej)
-
-    keep = keep or (lambda name, df: df)
-
-    if state is None:
+    known_orders, known_skus = staged["orders"].select("order_id"), staged["skus"].select("sku_id")
+    known_channels = staged["channels"].select("channel_id")
+    if batch.tables:
+        known_orders = known_orders.unionByName(batch.near("fact_order", staged["order_lines"]).select("order_id"))
+        known_skus = known_skus.unionByName(batch.read("dim_sku").where("sku_id != 0").select("sku_id"))
+        known_channels = known_channels.unionByName(batch.read("dim_channel").where("channel_id != 0").select("channel_id"))
+    rejects = _rejects_frame(
+        FX.reject_order_lines(staged["order_lines"], known_orders, known_skus),
+        FX.reject_movements(staged["movements"], known_skus),
+        Q.reject_channel_stock(staged["channel_stock"], known_skus, known_channels, settings.broadcast_max_rows),
+    )
+    rejects = batch.store.write("etl", "rejected_row", batch.batch_id, batch.attempt, rejects)
+    if not batch.tables:
         dw = build_warehouse(staged, cutoff, None, settings)
-        t = dw.tables
-        t["fact_channel_inventory_daily"] = lambda: FX.build_channel_inventory(captures, dw.dim_sku, dw.dim_channel, settings)
-        if not admitted.get("promotion_pairs", True):
-            t["bridge_promotion_category"] = t["bridge_promotion_category"].limit(0)
+        dw.tables["fact_channel_inventory_daily"] = lambda: FX.build_channel_inventory(captures, dw.dim_sku, dw.dim_channel, settings)
+        if not admitted["promotion_pairs"]:
+            dw.tables["bridge_promotion_category"] = dw.bridge_promotion_category.limit(0)
         for name in LOAD_ORDER:
-            t[name] = keep(name, t[name])
-        return BatchResult(dw, rejects, admission)
-
-    t = dict(state.tables)
-    dim_channel = D.merge_dimension(t["dim_channel"], D.channel_dimension(staged["channels"], settings).filter("channel_id != 0"), "channel_id")
-    dim_channel = keep("dim_channel", dim_channel)
-    dim_sku = keep("dim_sku", D.merge_dimension(t["dim_sku"], D.sku_dimension(staged["skus"], settings).filter("sku_id != 0"), "sku_id"))
-    dim_promotion = keep("dim_promotion", D.merge_dimension(t["dim_promotion"], D.promotion_dimension(staged["promotions"]), "promotion_id"))
-    promo_daily = FX.merge_snapshot(
-        t["fact_promotion_daily"], FX.build_promotion_snapshot(staged["promotions"], cutoff, settings), ["snapshot_date_key", "promotion_id"]
-    )
-    bridge = D.resolve_late_promotions(t["bridge_promotion_category"], dim_promotion)
-    if admitted.get("promotion_pairs"):
-        bridge = D.sync_promotion_categories(bridge, staged["promotion_categories"], dim_promotion)
-    dim_customer = keep("dim_customer", D.merge_customers(t["dim_customer"], staged["orders"]))
-    incoming_orders = FX.build_order_fact(staged["orders"], staged["status_history"], dim_channel, settings)
-    fact_order = FX.merge_orders(t["fact_order"], incoming_orders, settings)
-    fact_order = FX.apply_late_delivery(fact_order, staged["status_history"], dim_channel, settings)
-    if receipts is not None:
-        fact_order = FX.apply_late_receipts(fact_order, receipts)
-    fact_reserve = upsert(t["fact_reserve"], FX.build_reserve_fact(staged["reserves"], known_skus), "reserve_id", "source_updated_at")
-    fact_payment = upsert(t["fact_payment"], FX.build_payment_fact(staged["payments"]), "payment_id", "source_updated_at")
-    fact_event = upsert(t["fact_status_event"], FX.build_status_event_fact(staged["status_history"]), "event_id", "source_updated_at")
-    new_lines = FX.build_order_line_fact(staged["order_lines"], known_orders, known_skus, dim_promotion)
-    fact_line = upsert(t["fact_order_line"], new_lines, "line_id", "source_updated_at")
-    fact_line = D.resolve_late_promotions(fact_line, dim_promotion)
-    social = t["fact_social_order"]
-    if admitted.get("line_ids"):
-        fact_line = FX.tombstone_lines(fact_line, line_ids, cutoff)
-    if admitted.get("order_ids"):
-        fact_order, fact_line, social = FX.tombstone_orders(fact_order, fact_line, social, order_ids, cutoff)
-    fact_order = keep("fact_order", fact_order)
-    fact_movement = FX.append_movements(t["fact_movement"], FX.build_movement_ledger(staged["movements"], known_skus, settings))
-    inv = FX.merge_snapshot(t["fact_inventory_daily"], FX.build_inventory_snapshot(staged["skus"], cutoff, settings), ["date_key", "sku_id"])
-    chan_inv = FX.merge_snapshot(
-        t["fact_channel_inventory_daily"],
-        FX.build_channel_inventory(captures, dim_sku, dim_channel, settings),
-        ["date_key", "sku_id", "channel_id"],
-    )
-    dim_date = keep("dim_date", D.calendar_dimension(dim_channel.sparkSession, observed_dates(fact_order, settings), settings))
-    bridge = keep("bridge_promotion_category", bridge)
-    fact_line = keep("fact_order_line", fact_line)
-    fact_reserve = keep("fact_reserve", fact_reserve)
-    fact_payment = keep("fact_payment", fact_payment)
-    fact_event = keep("fact_status_event", fact_event)
-    recomputed = P.build_social_orders(fact_order, dim_channel, fact_reserve, fact_payment, fact_event, cutoff, settings)
-    social = keep("fact_social_order", P.merge_social_orders(social, recomputed))
-    fact_movement = keep("fact_movement", fact_movement)
-    inv = keep("fact_inventory_daily", inv)
-    chan_inv = keep("fact_channel_inventory_daily", chan_inv)
-    promo_daily = keep("fact_promotion_daily", promo_daily)
-    new_t = {
-        "dim_channel": dim_channel,
-        "dim_sku": dim_sku,
-        "dim_promotion": dim_promotion,
-        "dim_customer": dim_customer,
-        "dim_date": dim_date,
-        "bridge_promotion_category": bridge,
-        "fact_order": fact_order,
-        "fact_order_line": fact_line,
-        "fact_reserve": fact_reserve,
-        "fact_payment": fact_payment,
-        "fact_status_event": fact_event,
-        "fact_social_order": social,
-        "fact_movement": fact_movement,
-        "fact_inventory_daily": inv,
-        "fact_channel_inventory_daily": chan_inv,
-        "fact_promotion_daily": promo_daily,
+            dw.tables[name] = batch.put(name, dw[name])
+        return rejects
+
+    changed_channels = batch.upsert("dim_channel", D.channel_dimension(staged["channels"], settings).where("channel_id != 0"), "source_updated_at")
+    batch.upsert("dim_sku", D.sku_dimension(staged["skus"], settings).where("sku_id != 0"), "source_updated_at")
+    batch.upsert("dim_promotion", D.promotion_dimension(staged["promotions"]), "source_updated_at")
+    batch.upsert("dim_customer", D.customer_versions(staged["orders"]), "source_updated_at")
+    channels, promotions = batch.read("dim_channel"), batch.read("dim_promotion")
+
+    gone = _missing_ids(batch.read("fact_order"), order_ids, "order_id", admitted["order_ids"])
+    gone = batch.keep("gone_orders", gone)
+    changed_orders = _put_orders(batch, staged, channels, receipts, gone, cutoff, settings)
+    _put_lines(batch, staged, (known_orders, known_skus, promotions), line_ids if admitted["line_ids"] else None, gone, cutoff)
+    evidence = {
+        "fact_reserve": FX.build_reserve_fact(staged["reserves"], known_skus),
+        "fact_payment": FX.build_payment_fact(staged["payments"]),
+        "fact_status_event": FX.build_status_event_fact(staged["status_history"]),
     }
-    return BatchResult(Warehouse(new_t, cutoff, settings), rejects, admission)
+    touched = changed_orders.select("order_id").unionByName(
+        batch.read("fact_order").join(changed_channels, "channel_id", "left_semi").select("order_id")
+    )
+    for name, rows in evidence.items():
+        before = batch.near(name, rows)  # a row may have moved from one order to another
+        changed = batch.upsert(name, rows, "source_updated_at")
+        moved = before.join(changed.select(*TABLE_KEYS[name]), list(TABLE_KEYS[name]), "left_semi")
+        touched = touched.unionByName(changed.select("order_id")).unionByName(moved.select("order_id"))
+    _put_social_orders(batch, batch.keep("touched_orders", touched.where("order_id IS NOT NULL").distinct()), gone, channels, cutoff, settings)
+
+    dates = D.calendar_dimension(batch.store.spark, observed_dates(changed_orders, settings), settings)
+    batch.put("dim_date", dates.join(batch.read("dim_date"), "date_key", "left_anti"))
+    pairs = D.resolve_late_promotions(batch.read("bridge_promotion_category"), promotions)
+    if admitted["promotion_pairs"]:
+        pairs = D.sync_promotion_categories(pairs, staged["promotion_categories"], promotions)
+    batch.upsert("bridge_promotion_category", pairs)
+    movements = FX.build_movement_ledger(staged["movements"], known_skus, settings)
+    batch.put("fact_movement", movements.join(batch.near("fact_movement", movements).select("movement_id"), "movement_id", "left_anti"))
+    batch.upsert("fact_inventory_daily", FX.build_inventory_snapshot(staged["skus"], cutoff, settings), "captured_at")
+    batch.upsert("fact_channel_inventory_daily", FX.build_channel_inventory(captures, batch.read("dim_sku"), channels, settings), "captured_at")
+    batch.upsert("fact_promotion_daily", FX.build_promotion_snapshot(staged["promotions"], cutoff, settings), "captured_at")
+    return rejects
+
+
+def _missing_ids(stored: DataFrame, present: DataFrame, key: str, admitted: bool) -> DataFrame:
+    """Stored ids that an admitted snapshot of all ids doesn't name."""
+    ids = stored.select(key)
+    return ids.join(present, key, "left_anti") if admitted else ids.limit(0)
+
+
+def _put_orders(batch: Batch, staged, channels, receipts, gone, cutoff, settings) -> DataFrame:
+    """Work out the orders that the batch touches; returns those that changed."""
+    stored = batch.read("fact_order").select("order_id", "return_received_at")
+    earlier = F.col("return_received_at").isNull() | (F.col("received") < F.col("return_received_at"))
+    late = receipts.select("order_id", F.col("return_received_at").alias("received")).join(stored, "order_id").where(earlier)
+    touched = staged["orders"].select("order_id")
+    for ids in (staged["status_history"], late, gone):
+        touched = touched.unionByName(ids.select("order_id"))
+    touched = batch.keep("affected_orders", touched.distinct())
+    current = batch.near("fact_order", touched).join(touched, "order_id", "left_semi")
+    orders = FX.merge_orders(current, FX.build_order_fact(staged["orders"], staged["status_history"], channels, settings), settings)
+    orders = FX.apply_late_delivery(orders, staged["status_history"], channels, settings)
+    orders = FX.apply_late_receipts(orders, receipts)
+    return batch.upsert("fact_order", FX.mark_deleted(orders, gone, "order_id", cutoff))
+
+
+def _put_lines(batch: Batch, staged, known, line_ids: DataFrame | None, gone, cutoff) -> None:
+    """Work out the lines that the batch brings, deletes or finds the promotion of."""
+    lines, (orders, skus, promotions) = batch.read("fact_order_line"), known
+    unresolved = lines.where("promotion_id IS NOT NULL AND NOT promotion_known")
+    live = lines.where("NOT is_deleted")
+    missing = batch.keep("gone_lines", _missing_ids(live, live if line_ids is None else line_ids, "line_id", line_ids is not None))
+    new = FX.build_order_line_fact(staged["order_lines"], orders, skus, promotions)
+    touched = new.select("line_id").unionByName(missing)
+    touched = touched.unionByName(unresolved.join(promotions, "promotion_id", "left_semi").select("line_id"))
+    touched = batch.keep("affected_lines", touched.unionByName(lines.join(gone, "order_id", "left_semi").select("line_id")).distinct())
+    current = batch.near("fact_order_line", touched).join(touched, "line_id", "left_semi")
+    changed = D.resolve_late_promotions(upsert(current, new, "line_id", "source_updated_at"), promotions)
+    if line_ids is not None:
+        changed = FX.tombstone_lines(changed, line_ids, cutoff)
+    batch.upsert("fact_order_line", FX.mark_deleted(changed, gone, "order_id", cutoff))
+
+
+def _put_social_orders(batch: Batch, touched, gone, channels, cutoff, settings) -> None:
+    """Work out the social facts of touched orders from the stored evidence."""
+    evidence = [
+        batch.read(name).join(touched, "order_id", "left_semi") for name in ("fact_reserve", "fact_payment", "fact_status_event")
+    ]
+    orders = batch.near("fact_order", touched).join(touched, "order_id", "left_semi")
+    social = P.build_social_orders(orders, channels, *evidence, cutoff, settings)
+    current = batch.near("fact_social_order", touched).join(touched, "order_id", "left_semi")
+    batch.upsert("fact_social_order", P.merge_social_orders(FX.mark_deleted(current, gone, "order_id"), social))
 
 
 class LoadFailed(RuntimeError):
     """A batch failed a fatal check; nothing was applied."""
 
 
-# One row per load attempt; written last, so a row marks a finished attempt.
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("cutoff", T.TimestampNTZType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("staged_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("rejected_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("error_text", T.StringType()),
-    ]
-)
-
-
-class WarehouseStore:
-    """A warehouse kept as Parquet folders under one root on shared storage."""
-
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.settings = settings
-
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
-    def ledger(self) -> DataFrame | None:
-        """Every ledger row written so far, or None for a new store."""
-        path = self._path("etl", "load_batch")
-        if not self._exists(path):
-            return None
-        # The explicit schema keeps batch and attempt ids as text: partition
-        # discovery would read a hex id such as "4113501730e5" as a number.
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
-
-    def read_batches(self, path: str) -> DataFrame:
-        """All batch folders under ``path``, with batch and attempt ids kept as text."""
-        found = self.spark.read.parquet(path).schema
-        ids = {"batch_id", "attempt"}
-        fields = [T.StructField(f.name, T.StringType()) if f.name in ids else f for f in found.fields]
-        return self.spark.read.schema(T.StructType(fields)).parquet(path)
-
-    def applied_batches(self) -> list:
-        """Ledger rows of applied batches, newest first (control rows only)."""
-        led = self.ledger()
-        if led is None:
-            return []
-        return led.filter(F.col("status").isin(*APPLIED)).orderBy(F.col("created_at").desc()).collect()
-
-    def admission(self, batch_id: str) -> DataFrame:
-        """Which id snapshots a batch was allowed to apply, as decided during its load."""
-        row = self.ledger().filter((F.col("batch_id") == batch_id) & F.col("status").isin(*APPLIED)).first()
-        return self.spark.read.parquet(self._part("etl", "snapshot_admission", batch_id, row["attempt"]))
-
-    def last_batch(self):
-        led = self.ledger()
-        if led is None:
-            return None
-        rows = led.orderBy(F.col("created_at").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def _part(self, kind: str, name: str, batch_id: str, attempt: str) -> str:
-        return self._path(kind, name, f"batch_id={batch_id}", f"attempt={attempt}")
-
-    def read_state(self, row) -> tuple[Warehouse, DataFrame | None, DataFrame | None]:
-        """Warehouse tables, watermarks and snapshot markers left by an applied batch."""
-        b, a = row["batch_id"], row["attempt"]
-        tables = {t: self.spark.read.parquet(self._part("tables", t, b, a)) for t in WAREHOUSE_TABLES}
-        wm = self.spark.read.schema(WATERMARK_SCHEMA).parquet(self._part("etl", "watermark", b, a))
-        ss = self.spark.read.schema(SNAPSHOT_STATE_SCHEMA).parquet(self._part("etl", "snapshot_state", b, a))
-        return Warehouse(tables, row["cutoff"], self.settings), wm, ss
-
-    def current(self) -> Warehouse | None:
-        rows = self.applied_batches()
-        return self.read_state(rows[0])[0] if rows else None
-
-    def write(self, kind: str, name: str, batch_id: str, attempt: str, df: DataFrame) -> DataFrame:
-        path = self._part(kind, name, batch_id, attempt)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append_ledger(self, row: dict) -> None:
-        df = self.spark.createDataFrame([tuple(row.get(f.name) for f in LEDGER_SCHEMA.fields)], LEDGER_SCHEMA)
-        df.coalesce(1).write.mode("errorifexists").parquet(self._part("etl", "load_batch", row["batch_id"], row["attempt"]))
-
-    def report(self, batch_id: str) -> DataFrame:
-        """Per staged dataset of a batch: staged and rejected rows and the batch status."""
-        led = self.ledger()
-        row = led.filter(F.col("batch_id") == batch_id).orderBy(F.col("finished_at").desc()).limit(1)
-        ex = row.select("status", F.explode("staged_counts").alias("dataset", "staged_rows"), "rejected_counts")
-        return ex.select(
-            "dataset",
-            "staged_rows",
-            F.coalesce(F.col("rejected_counts")[F.col("dataset")], F.lit(0)).cast("bigint").alias("rejected_rows"),
-            "status",
-        )
-
-
 def run_load(
     spark: SparkSession,
     source_dir: str,
@@ -580,8 +519,7 @@ def run_load(
     batch_id = batch_id or uuid.uuid4().hex
     attempt = uuid.uuid4().hex[:12]
     created = now or _utc_now()
-    led = store.ledger()
-    if led is not None and led.filter((F.col("batch_id") == batch_id) & F.col("status").isin(*APPLIED)).limit(1).count():
+    if store.is_applied(batch_id):
         return batch_id, store.report(batch_id)
 
     raw = source if source is not None else Source(spark, source_dir)
@@ -592,30 +530,18 @@ def run_load(
     at = cutoff or latest_change(raw)
     src = raw.as_of(at)
 
-    applied = store.applied_batches()
+    last = store.last_applied()
     state = wm = markers = None
-    if applied:
-        state, wm, markers = store.read_state(applied[0])
+    if last is not None:
+        state, wm, markers = store.read_state(last)
     staged = stage(src, at)
-    _check_source(store, raw, staged, state, lambda message: _fail(store, batch_id, attempt, mode, at, created, message))
     if arrived is not None:
         for dataset in ARRIVING:
             staged[dataset] = arrived_rows(dataset, staged[dataset], arrived)
     elif mode == "incremental":
-        marks = {r["entity_name"]: (r["last_changed_at"], r["last_source_id"]) for r in wm.collect()} if wm is not None else {}
-        starts = {dataset: window_start(marks.get(entity), settings.overlap_minutes) for dataset, entity, _ in CHANGE_DATASETS}
-        recent = {t: changed_since(src, t, starts[dataset][0]) for dataset, t in WINDOWED_TABLES.items()}
-        windowed = stage(src.with_frames(recent), at)
-        for dataset, _, id_col in CHANGE_DATASETS:
-            start, cid = starts[dataset]
-            ts = "movement_at" if dataset == "movements" else "changed_at"
-            if dataset == "orders":
-                ov = X.order_versions(src)
-                win = keyset_window(ov, "order_updated_at", "order_id", start, cid, at).select("order_id")
-                staged[dataset] = staged[dataset].join(win, "order_id", "left_semi")
-            else:
-                rows = windowed if dataset in WINDOWED_TABLES else staged
-                staged[dataset] = keyset_window(rows[dataset], ts, id_col, start, cid, at)
+        for dataset, rows in stage_changes(src, at, wm, settings.overlap_minutes).items():
+            staged[dataset] = rows
+    _check_source(store, raw, staged, state, lambda message: _fail(store, batch_id, attempt, mode, at, created, message))
 
     stamped = {k: v.withColumn("batch_id", F.lit(batch_id)).withColumn("as_of_at", ts_lit(at)) for k, v in staged.items()}
     staged = {k: store.write("stg", k, batch_id, attempt, v).drop("batch_id", "as_of_at") for k, v in stamped.items()}
@@ -629,21 +555,12 @@ def run_load(
         "promotion_pairs": counts.get("promotion_categories", 0),
     }
     admission = admit_snapshots(spark, markers, sizes, at, created)
-    captures = all_channel_captures(src, at)
-    kept: set[str] = set()
-
-    def keep(name: str, table: DataFrame) -> DataFrame:
-        kept.add(name)
-        return store.write("tables", name, batch_id, attempt, table)
-
-    receipts = X.return_receipts(src)
-    result = apply_batch(state, staged, at, captures, line_ids, order_ids, admission, settings, keep, receipts)
-    rejects = store.write("etl", "rejected_row", batch_id, attempt, result.rejects.select(*[f.name for f in REJECT_SCHEMA.fields]))
+    batch = Batch(store, batch_id, attempt, {} if last is None else store.tables_of(last))
+    captures, receipts = all_channel_captures(src, at), X.return_receipts(src)
+    rejects = apply_batch(batch, staged, at, captures, line_ids, order_ids, receipts, admission, settings)
     per_entity = {r["entity_name"]: int(r["n"]) for r in rejects.groupBy("entity_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     reject_counts = {ds: per_entity.get(ent, 0) for ds, ent in REJECTING_DATASETS.items()}
-    for name in WAREHOUSE_TABLES:
-        if name not in kept:
-            store.write("tables", name, batch_id, attempt, result.warehouse[name])
+    store.write_manifest(batch_id, attempt, batch.tables)
     new_wm = advance_watermarks(wm, compute_watermarks(staged, src, reject_counts))
     store.write("etl", "watermark", batch_id, attempt, new_wm)
     store.write("etl", "snapshot_admission", batch_id, attempt, admission)
@@ -663,6 +580,7 @@ def run_load(
             "error_text": None,
         }
     )
+    batch.clear()
     return batch_id, store.report(batch_id)
 
 
@@ -718,24 +636,6 @@ def _fail(store: WarehouseStore, batch_id, attempt, mode, cutoff, created, messa
     raise LoadFailed(message)
 
 
-def expired_staging(store: WarehouseStore, now: datetime, days: int | None = None) -> DataFrame:
-    """Batches whose staged rows are past retention: finished (failed ones too) more than
-    ``days`` ago.  Readers of staging exclude them with an anti join; the folders
-    themselves are left to the storage's lifecycle rules."""
-    days = store.settings.staging_retention_days if days is None else days
-    led = store.ledger()
-    if led is None:
-        return store.spark.createDataFrame([], "batch_id string")
-    limit = ts_lit(now - timedelta(days=days))
-    return led.filter(F.col("finished_at") < limit).select("batch_id").distinct()
-
-
-def staged_rows(store: WarehouseStore, dataset: str, now: datetime) -> DataFrame:
-    """Staged rows of a dataset across batches, less those of expired batches."""
-    df = store.read_batches(store._path("stg", dataset))
-    return df.join(expired_staging(store, now), "batch_id", "left_anti")
-
-
 def default_store_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for a warehouse under the session's shared checkpoint folder.
 

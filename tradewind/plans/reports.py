@@ -483,7 +483,7 @@ def watermarks(spark, source_dir, cutoff: datetime | None = None, store_root: st
     root = store_root or L.default_store_root(spark, "watermarks")
     L.run_load(spark, source_dir, root, "full", cutoff)
     store = L.WarehouseStore(spark, root)
-    return store.read_state(store.applied_batches()[0])[1]
+    return store.read_state(store.last_applied())[1]
 
 
 def incremental_window(

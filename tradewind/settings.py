@@ -15,6 +15,8 @@ class Settings:
     # A lookup table (such as the sales-channel list) is broadcast to a join only
     # when it holds at most this many rows; a larger one is shuffle-joined.
     broadcast_max_rows: int = 100_000
+    # Rows whose ids lie within this range share a part of a stored table.
+    part_ids: int = 1_000_000
     # Staged rows of finished batches are kept this many days.
     staging_retention_days: int = 30
     # Channel codes after trimming and upper-casing.

@@ -286,7 +286,7 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
         for t in CHANGE_TABLES:
             frames[t] = spark.read.schema(SOURCE_SCHEMAS[t]).parquet(f"{landing}/{t}.parquet")
         src = Source(spark, landing, frames=frames)
-        mode = "incremental" if L.WarehouseStore(spark, store_root).applied_batches() else "full"
+        mode = "incremental" if L.WarehouseStore(spark, store_root).last_applied() else "full"
         L.run_load(spark, landing, store_root, mode, batch_id=f"stream-{epoch}", source=src, arrived=arrived)
         done.write(epoch, spark.createDataFrame([(epoch,)], "epoch bigint"))
 
