@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,26 +50,37 @@ from tradewind.sources.tables import CHANGE_COLUMN
 EPOCH = datetime(1970, 1, 1)
 
 
-# Warehouse tables in the order a load finishes them: each after every table it is
-# built from, so it can read them from storage.
-LOAD_ORDER: tuple[str, ...] = (
-    "dim_channel",
-    "dim_sku",
-    "dim_promotion",
-    "dim_customer",
-    "fact_order",
-    "dim_date",
-    "bridge_promotion_category",
-    "fact_order_line",
-    "fact_reserve",
-    "fact_payment",
-    "fact_status_event",
-    "fact_social_order",
-    "fact_movement",
-    "fact_inventory_daily",
-    "fact_channel_inventory_daily",
-    "fact_promotion_daily",
+# Warehouse tables by when a load can fill them: each after those it is built from, those
+# of one group side by side.
+LOAD_GROUPS = (
+    ("dim_channel", "dim_sku", "dim_promotion", "dim_customer"),
+    ("fact_order",),
+    (
+        "dim_date",
+        "bridge_promotion_category",
+        "fact_order_line",
+        "fact_reserve",
+        "fact_payment",
+        "fact_status_event",
+        "fact_movement",
+        "fact_inventory_daily",
+        "fact_channel_inventory_daily",
+        "fact_promotion_daily",
+    ),
+    ("fact_social_order",),
 )
+# Jobs of one load that run side by side.
+AT_ONCE = 8
+
+
+def at_once(*steps: Callable[[], Any]) -> list[Any]:
+    """Results of steps that don't need each other; the first failure is raised.
+
+    Most steps of a small load keep few cores busy, so they share the cluster.
+    """
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return list(pool.map(lambda step: step(), steps))
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -394,49 +408,68 @@ def apply_batch(
         dw.tables["fact_channel_inventory_daily"] = lambda: FX.build_channel_inventory(captures, dw.dim_sku, dw.dim_channel, settings)
         if not admitted["promotion_pairs"]:
             dw.tables["bridge_promotion_category"] = dw.bridge_promotion_category.limit(0)
-        for name in LOAD_ORDER:
-            dw.tables[name] = batch.put(name, dw[name])
+        for group in LOAD_GROUPS:
+            tables = [dw[name] for name in group]
+            for name, table in zip(group, at_once(*map(partial(partial, batch.put), group, tables)), strict=True):
+                dw.tables[name] = table
         return rejects
 
-    changed_channels = batch.upsert("dim_channel", D.channel_dimension(staged["channels"], settings).where("channel_id != 0"), "source_updated_at")
-    batch.upsert("dim_sku", D.sku_dimension(staged["skus"], settings).where("sku_id != 0"), "source_updated_at")
-    batch.upsert("dim_promotion", D.promotion_dimension(staged["promotions"]), "source_updated_at")
-    batch.upsert("dim_customer", D.customer_versions(staged["orders"]), "source_updated_at")
+    upsert_versions = partial(partial, batch.upsert, version="source_updated_at")
+    changed_channels, *_ = at_once(
+        upsert_versions("dim_channel", D.channel_dimension(staged["channels"], settings).where("channel_id != 0")),
+        upsert_versions("dim_sku", D.sku_dimension(staged["skus"], settings).where("sku_id != 0")),
+        upsert_versions("dim_promotion", D.promotion_dimension(staged["promotions"])),
+        upsert_versions("dim_customer", D.customer_versions(staged["orders"])),
+    )
     channels, promotions = batch.read("dim_channel"), batch.read("dim_promotion")
-
-    gone = _missing_ids(batch.read("fact_order"), order_ids, "order_id", admitted["order_ids"])
-    gone = batch.keep("gone_orders", gone)
+    gone = batch.keep("gone_orders", _missing_ids(batch.read("fact_order"), order_ids, "order_id", admitted["order_ids"]))
     changed_orders = _put_orders(batch, staged, channels, receipts, gone, cutoff, settings)
-    _put_lines(batch, staged, (known_orders, known_skus, promotions), line_ids if admitted["line_ids"] else None, gone, cutoff)
-    evidence = {
-        "fact_reserve": FX.build_reserve_fact(staged["reserves"], known_skus),
-        "fact_payment": FX.build_payment_fact(staged["payments"]),
-        "fact_status_event": FX.build_status_event_fact(staged["status_history"]),
-    }
-    touched = changed_orders.select("order_id").unionByName(
-        batch.read("fact_order").join(changed_channels, "channel_id", "left_semi").select("order_id")
+
+    def put_dates() -> None:
+        dates = D.calendar_dimension(batch.store.spark, observed_dates(changed_orders, settings), settings)
+        batch.put("dim_date", dates.join(batch.read("dim_date"), "date_key", "left_anti"))
+
+    def put_pairs() -> None:
+        pairs = D.resolve_late_promotions(batch.read("bridge_promotion_category"), promotions)
+        if admitted["promotion_pairs"]:
+            pairs = D.sync_promotion_categories(pairs, staged["promotion_categories"], promotions)
+        batch.upsert("bridge_promotion_category", pairs)
+
+    def put_movements() -> None:
+        new = FX.build_movement_ledger(staged["movements"], known_skus, settings)
+        stored = batch.near("fact_movement", new).select("movement_id")
+        batch.put("fact_movement", new.join(stored, "movement_id", "left_anti"))
+
+    line_parents = known_orders, known_skus, promotions
+    upsert_captures = partial(partial, batch.upsert, version="captured_at")
+    *touched, _, _, _, _, _, _, _ = at_once(
+        partial(_put_evidence, batch, "fact_reserve", FX.build_reserve_fact(staged["reserves"], known_skus)),
+        partial(_put_evidence, batch, "fact_payment", FX.build_payment_fact(staged["payments"])),
+        partial(_put_evidence, batch, "fact_status_event", FX.build_status_event_fact(staged["status_history"])),
+        partial(_put_lines, batch, staged, line_parents, line_ids if admitted["line_ids"] else None, gone, cutoff),
+        put_dates,
+        put_pairs,
+        put_movements,
+        upsert_captures("fact_inventory_daily", FX.build_inventory_snapshot(staged["skus"], cutoff, settings)),
+        upsert_captures("fact_channel_inventory_daily", FX.build_channel_inventory(captures, batch.read("dim_sku"), channels, settings)),
+        upsert_captures("fact_promotion_daily", FX.build_promotion_snapshot(staged["promotions"], cutoff, settings)),
     )
-    for name, rows in evidence.items():
-        before = batch.near(name, rows)  # a row may have moved from one order to another
-        changed = batch.upsert(name, rows, "source_updated_at")
-        moved = before.join(changed.select(*TABLE_KEYS[name]), list(TABLE_KEYS[name]), "left_semi")
-        touched = touched.unionByName(changed.select("order_id")).unionByName(moved.select("order_id"))
-    _put_social_orders(batch, batch.keep("touched_orders", touched.where("order_id IS NOT NULL").distinct()), gone, channels, cutoff, settings)
-
-    dates = D.calendar_dimension(batch.store.spark, observed_dates(changed_orders, settings), settings)
-    batch.put("dim_date", dates.join(batch.read("dim_date"), "date_key", "left_anti"))
-    pairs = D.resolve_late_promotions(batch.read("bridge_promotion_category"), promotions)
-    if admitted["promotion_pairs"]:
-        pairs = D.sync_promotion_categories(pairs, staged["promotion_categories"], promotions)
-    batch.upsert("bridge_promotion_category", pairs)
-    movements = FX.build_movement_ledger(staged["movements"], known_skus, settings)
-    batch.put("fact_movement", movements.join(batch.near("fact_movement", movements).select("movement_id"), "movement_id", "left_anti"))
-    batch.upsert("fact_inventory_daily", FX.build_inventory_snapshot(staged["skus"], cutoff, settings), "captured_at")
-    batch.upsert("fact_channel_inventory_daily", FX.build_channel_inventory(captures, batch.read("dim_sku"), channels, settings), "captured_at")
-    batch.upsert("fact_promotion_daily", FX.build_promotion_snapshot(staged["promotions"], cutoff, settings), "captured_at")
+    touched.append(batch.read("fact_order").join(changed_channels, "channel_id", "left_semi").select("order_id"))
+    orders = changed_orders.select("order_id")
+    for ids in touched:
+        orders = orders.unionByName(ids)
+    _put_social_orders(batch, batch.keep("touched_orders", orders.where("order_id IS NOT NULL").distinct()), gone, channels, cutoff, settings)
     return rejects
 
 
+def _put_evidence(batch: Batch, name: str, rows: DataFrame) -> DataFrame:
+    """Put reserves, payments or events; returns the orders that they belong or belonged to."""
+    before = batch.near(name, rows)
+    changed = batch.upsert(name, rows, "source_updated_at")
+    moved = before.join(changed.select(*TABLE_KEYS[name]), list(TABLE_KEYS[name]), "left_semi")
+    return changed.select("order_id").unionByName(moved.select("order_id"))
+
+
 def _missing_ids(stored: DataFrame, present: DataFrame, key: str, admitted: bool) -> DataFrame:
     """Stored ids that an admitted snapshot of all ids doesn't name."""
     ids = stored.select(key)
@@ -544,16 +577,13 @@ def run_load(
     _check_source(store, raw, staged, state, lambda message: _fail(store, batch_id, attempt, mode, at, created, message))
 
     stamped = {k: v.withColumn("batch_id", F.lit(batch_id)).withColumn("as_of_at", ts_lit(at)) for k, v in staged.items()}
-    staged = {k: store.write("stg", k, batch_id, attempt, v).drop("batch_id", "as_of_at") for k, v in stamped.items()}
-    counts = _counts(spark, staged)
+    written = at_once(*(partial(store.write, "stg", k, batch_id, attempt, v) for k, v in stamped.items()))
+    staged = {k: rows.drop("batch_id", "as_of_at") for k, rows in zip(stamped, written, strict=True)}
 
     line_ids = X.extract_order_line_ids(src)
     order_ids = X.extract_order_ids(src)
-    sizes = {
-        "line_ids": line_ids.count(),
-        "order_ids": order_ids.count(),
-        "promotion_pairs": counts.get("promotion_categories", 0),
-    }
+    counts, n_lines, n_orders = at_once(partial(_counts, spark, staged), line_ids.count, order_ids.count)
+    sizes = {"line_ids": n_lines, "order_ids": n_orders, "promotion_pairs": counts["promotion_categories"]}
     admission = admit_snapshots(spark, markers, sizes, at, created)
     batch = Batch(store, batch_id, attempt, {} if last is None else store.tables_of(last))
     captures, receipts = all_channel_captures(src, at), X.return_receipts(src)
@@ -561,10 +591,12 @@ def run_load(
     per_entity = {r["entity_name"]: int(r["n"]) for r in rejects.groupBy("entity_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     reject_counts = {ds: per_entity.get(ent, 0) for ds, ent in REJECTING_DATASETS.items()}
     store.write_manifest(batch_id, attempt, batch.tables)
-    new_wm = advance_watermarks(wm, compute_watermarks(staged, src, reject_counts))
-    store.write("etl", "watermark", batch_id, attempt, new_wm)
-    store.write("etl", "snapshot_admission", batch_id, attempt, admission)
-    store.write("etl", "snapshot_state", batch_id, attempt, advance_snapshot_state(spark, markers, admission, at, created))
+    marks = {
+        "watermark": advance_watermarks(wm, compute_watermarks(staged, src, reject_counts)),
+        "snapshot_admission": admission,
+        "snapshot_state": advance_snapshot_state(spark, markers, admission, at, created),
+    }
+    at_once(*(partial(store.write, "etl", name, batch_id, attempt, rows) for name, rows in marks.items()))
     status = "SUCCEEDED_WITH_REJECTS" if any(reject_counts.values()) else "SUCCEEDED"
     store.append_ledger(
         {
@@ -596,15 +628,21 @@ def _check_source(
     Required values are checked on the source without a cutoff: a row whose change
     time is missing belongs to no cutoff and would otherwise vanish.
     """
-    nulls = Q.null_violations(raw).filter(F.col("null_count") > 0).collect()
+    checks = [
+        Q.null_violations(raw).filter(F.col("null_count") > 0).collect,
+        Q.repeated_keys(staged).collect,
+        Q.rule_violations(raw["sales_channels"]).first,
+    ]
+    if state is not None:
+        checks.append(Q.reused_order_numbers(state.fact_order, staged["orders"]).first)
+    nulls, repeated, blank, *reused = at_once(*checks)
     if nulls:
         fail("required values missing: " + ", ".join(f"{r[0]}.{r[1]}" for r in nulls))
-    repeated = Q.repeated_keys(staged).collect()
     if repeated:
         fail("repeated keys: " + ", ".join(f"{r['dataset']} ({r['repeated']})" for r in repeated))
-    if Q.rule_violations(raw["sales_channels"]).first()["fails_batch"]:
+    if blank["fails_batch"]:
         fail("blank sales channel code")
-    if state is not None and Q.reused_order_numbers(state.fact_order, staged["orders"]).first()["fails_batch"]:
+    if reused and reused[0]["fails_batch"]:
         fail("known order ids arrived with a different order number")
 
 
