@@ -31,6 +31,9 @@ ORDER_FACT_COLUMNS = [
     "source_updated_at",
 ]
 
+#: Columns that orders stored long ago may lack, with the value those orders then get.
+NEWER_ORDER_COLUMNS = {"customer_id": 0, "buyer_name": None, "province_name": None, "postal_code": None, "return_received_at": None}
+
 
 def _key_of(ts, settings: Settings):
     return date_key(business_date(ts, settings.zone))

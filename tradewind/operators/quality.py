@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +125,27 @@ def schema_conformance(
     return spark.createDataFrame(rows, schema)
 
 
+def conform_table(files: Mapping[str, DataFrame], contract: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
+    """Files of different ages as one table with the columns and types of ``contract``.
+
+    ``defaults`` names the columns that a file may lack, with the value its rows then get.
+    Columns are found by name, and undeclared ones are left out.  A file that lacks any
+    other column, or holds one in a type that doesn't hold the same values (such as a time
+    with a zone), is refused by name before any row is read.
+    """
+    spark = next(iter(files.values())).sparkSession
+    found = schema_conformance(spark, {name: df.schema for name, df in files.items()}, dict.fromkeys(files, contract))
+    bad = found.where((F.col("status") != "ok") & ~((F.col("status") == "missing") & F.col("column_name").isin(*defaults)))
+    refused = [f"{r.table_name}: {r.column_name} ({r.status})" for r in bad.collect()]
+    if refused:
+        raise ContractError(", ".join(refused))
+    parts = [
+        df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name)).cast(f.dataType)).alias(f.name) for f in contract])
+        for df in files.values()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def null_violations(src: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
     """NULL counts of every required column, repeats included: one aggregate per table."""
     parts = []
@@ -144,12 +166,14 @@ def null_violations(src: Mapping[str, DataFrame], required: Mapping[str, Sequenc
 def duplicate_keys(src: Mapping[str, DataFrame], ids: Mapping[str, tuple[str, str]] = ID_COLUMNS) -> DataFrame:
     """Source ids held by two or more rows: row count, distinct rows and distinct versions.
 
-    Exact rows are counted once by grouping on every column (NULLs equal), then
-    grouped again by id; both steps aggregate map-side.
+    Ids are counted first, so that only rows of repeated ones are shuffled and compared
+    in full (NULLs equal).
     """
     parts = []
     for table, (id_col, version) in ids.items():
         df = src[table]
+        counted = df.groupBy(F.col(id_col).alias("__repeated")).count().where("count > 1").select("__repeated")
+        df = df.join(counted, df[id_col].eqNullSafe(counted["__repeated"]), "left_semi")
         rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         agg = rows.groupBy(F.col(id_col).cast("bigint").alias("id")).agg(
             F.sum("__n").cast("bigint").alias("row_count"),

@@ -82,7 +82,7 @@ def at_once(*steps: Callable[[], Any]) -> list[Any]:
         return list(pool.map(lambda step: step(), steps))
 
 
-def _utc_now() -> datetime:
+def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
@@ -355,13 +355,21 @@ class Batch:
         return self.store.near(self.tables[name], ids)
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Write rows for later steps of this batch; ``clear`` removes them."""
+        """Write rows for later steps of this batch; they are removed once it is published."""
         self.kept.append(name)
         return self.store.write("work", name, self.batch_id, self.attempt, df)
 
-    def clear(self) -> None:
+    def publish(self, watermarks: DataFrame, markers: DataFrame, **ledger: Any) -> None:
+        """Make what the batch put the current warehouse, by a ledger row written last."""
+        attempt = self.batch_id, self.attempt
+        at_once(
+            partial(self.store.write, "etl", "watermark", *attempt, watermarks),
+            partial(self.store.write, "etl", "snapshot_state", *attempt, markers),
+            partial(self.store.write_manifest, *attempt, self.tables),
+        )
+        self.store.append_ledger({"batch_id": self.batch_id, "attempt": self.attempt, "finished_at": utc_now(), **ledger})
         while self.kept:
-            self.store.remove("work", self.kept.pop(), self.batch_id, self.attempt)
+            self.store.remove("work", self.kept.pop(), *attempt)
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Add or replace rows of a table; returns them read back."""
@@ -551,7 +559,7 @@ def run_load(
     store = WarehouseStore(spark, store_root, settings)
     batch_id = batch_id or uuid.uuid4().hex
     attempt = uuid.uuid4().hex[:12]
-    created = now or _utc_now()
+    created = now or utc_now()
     if store.is_applied(batch_id):
         return batch_id, store.report(batch_id)
 
@@ -590,29 +598,17 @@ def run_load(
     rejects = apply_batch(batch, staged, at, captures, line_ids, order_ids, receipts, admission, settings)
     per_entity = {r["entity_name"]: int(r["n"]) for r in rejects.groupBy("entity_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     reject_counts = {ds: per_entity.get(ent, 0) for ds, ent in REJECTING_DATASETS.items()}
-    store.write_manifest(batch_id, attempt, batch.tables)
-    marks = {
-        "watermark": advance_watermarks(wm, compute_watermarks(staged, src, reject_counts)),
-        "snapshot_admission": admission,
-        "snapshot_state": advance_snapshot_state(spark, markers, admission, at, created),
-    }
-    at_once(*(partial(store.write, "etl", name, batch_id, attempt, rows) for name, rows in marks.items()))
-    status = "SUCCEEDED_WITH_REJECTS" if any(reject_counts.values()) else "SUCCEEDED"
-    store.append_ledger(
-        {
-            "batch_id": batch_id,
-            "attempt": attempt,
-            "mode": mode,
-            "cutoff": at,
-            "created_at": created,
-            "finished_at": _utc_now(),
-            "status": status,
-            "staged_counts": counts,
-            "rejected_counts": {k: int(v) for k, v in reject_counts.items()},
-            "error_text": None,
-        }
+    store.write("etl", "snapshot_admission", batch_id, attempt, admission)
+    batch.publish(
+        advance_watermarks(wm, compute_watermarks(staged, src, reject_counts)),
+        advance_snapshot_state(spark, markers, admission, at, created),
+        mode=mode,
+        cutoff=at,
+        created_at=created,
+        status="SUCCEEDED_WITH_REJECTS" if any(reject_counts.values()) else "SUCCEEDED",
+        staged_counts=counts,
+        rejected_counts=reject_counts,
     )
-    batch.clear()
     return batch_id, store.report(batch_id)
 
 
@@ -664,7 +660,7 @@ def _fail(store: WarehouseStore, batch_id, attempt, mode, cutoff, created, messa
             "mode": mode,
             "cutoff": cutoff,
             "created_at": created,
-            "finished_at": _utc_now(),
+            "finished_at": utc_now(),
             "status": "FAILED",
             "staged_counts": {},
             "rejected_counts": {},

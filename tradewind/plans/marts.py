@@ -70,7 +70,6 @@ def delivered_lines(dw: Warehouse) -> DataFrame:
     return dw.fact_order_line.filter(~F.col("is_deleted")).join(o, "order_id", "inner")
 
 
-# M01
 def channel_catalog(dw: Warehouse) -> DataFrame:
     """One display name per raw, non-blank code among active channels; the latest change wins."""
     c = dw.dim_channel.filter(
@@ -80,7 +79,6 @@ def channel_catalog(dw: Warehouse) -> DataFrame:
     return top.select("channel_code", "channel_name")
 
 
-# M02
 def sales_daily(dw: Warehouse) -> DataFrame:
     """Per business day and channel: booked and cancelled orders by order date; gross
     delivered orders, estimated delivery times and returns by delivery date.
@@ -158,7 +156,6 @@ def _sku_labels(dw: Warehouse, *cols: str) -> DataFrame:
     return dw.dim_sku.select("sku_id", *cols)
 
 
-# M03
 def sales_sku_daily(dw: Warehouse) -> DataFrame:
     """Booked product sales per order date, channel and SKU, labelled with the SKU's current values."""
     agg = booked_sku_daily(dw)
@@ -181,7 +178,6 @@ def sales_sku_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M04
 def sales_product_daily(dw: Warehouse) -> DataFrame:
     """Booked product sales per order date, channel and (product id, product name)."""
     agg = booked_sku_daily(dw).join(_sku_labels(dw, "product_id", "product_name"), "sku_id", "left")
@@ -214,7 +210,6 @@ def _order_measures(delivered_by_order_date: bool = True) -> list[Column]:
     ]
 
 
-# M05
 def sales_buyer_daily(dw: Warehouse) -> DataFrame:
     """Per order date, channel and buyer as written on the order, beside the customer's latest details."""
     keys = ["date_key", "channel_id", "buyer_id", "buyer_name", "province_name", "postal_code", "customer_id"]
@@ -253,7 +248,6 @@ def sales_buyer_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M06
 def sales_province_daily(dw: Warehouse) -> DataFrame:
     """Per order date and province: distinct buyers (all orders) and order measures."""
     o = dw.fact_order.filter(F.col("province_name").isNotNull())
@@ -274,7 +268,6 @@ def sales_province_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M07
 def inventory_daily(dw: Warehouse) -> DataFrame:
     """Daily SKU stock snapshots labelled with SKU, product and category."""
     labels = _sku_labels(dw, "sku_code", "product_name", "category_name")
@@ -295,7 +288,6 @@ def inventory_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M08
 def channel_inventory_daily(dw: Warehouse) -> DataFrame:
     """Daily per-channel stock snapshots with labels and the marketplace variance from target."""
     labels = _sku_labels(dw, "sku_code", "product_name")
@@ -331,7 +323,6 @@ def delivered_sku_rollup(dw: Warehouse) -> DataFrame:
     return with_channel(agg, dw).withColumn("business_date", date_of_key("delivered_date_key"))
 
 
-# M09
 def delivered_product_category_daily(dw: Warehouse) -> DataFrame:
     """Gross delivered product sales per delivery date, raw channel code, current category and product."""
     labels = _sku_labels(dw, "category_id", "category_name", "product_id", "product_name")
@@ -352,7 +343,6 @@ def delivered_product_category_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M10
 def delivered_sku_daily(dw: Warehouse) -> DataFrame:
     """Gross delivered sales per delivery date, raw channel code, product and SKU."""
     labels = _sku_labels(dw, "product_id", "product_name", "sku_code", "attribute_value", "size_value")
@@ -364,7 +354,6 @@ def delivered_sku_daily(dw: Warehouse) -> DataFrame:
     ).select(*keys, "units_sold", "line_subtotal_amount")
 
 
-# M11
 def social_order_status(dw: Warehouse) -> DataFrame:
     """Every social order fact row, deleted ones included."""
     return dw.fact_social_order.select(
@@ -382,7 +371,6 @@ def social_order_status(dw: Warehouse) -> DataFrame:
     )
 
 
-# M12
 def order_cohort_daily(dw: Warehouse) -> DataFrame:
     """Per order-date cohort and channel: all, booked, cancelled, net delivered, undelivered, returned."""
     o = dw.fact_order.filter(~F.col("is_deleted"))
@@ -417,7 +405,6 @@ def order_cohort_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M13
 def delivered_net_daily(dw: Warehouse) -> DataFrame:
     """Net delivered sales per delivery date and channel: later-cancelled orders excluded."""
     o = dw.fact_order.filter(F.col("delivered_at").isNotNull() & booked_order())
@@ -440,7 +427,6 @@ def delivered_net_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M14
 def customer_profile(dw: Warehouse) -> DataFrame:
     """Per known customer with a booked order: first and last dates, lifetime orders and
     sales, first channel and the sorted distinct channels used.
@@ -473,7 +459,6 @@ def customer_profile(dw: Warehouse) -> DataFrame:
     )
 
 
-# M15
 def customer_purchase_line(dw: Warehouse) -> DataFrame:
     """Every live line of a live order with order, buyer, channel and current SKU context."""
     o = dw.fact_order.filter(~F.col("is_deleted")).select(
@@ -527,7 +512,6 @@ def _booked_products(dw: Warehouse) -> DataFrame:
     return booked_lines(dw).join(_sku_labels(dw, "product_id", "product_name"), "sku_id", "left")
 
 
-# M16
 def product_customer_daily(dw: Warehouse) -> DataFrame:
     """Booked product sales per order date, channel, product, customer and order province."""
     keys = ["date_key", "channel_id", "product_id", "customer_id", "province_name"]
@@ -555,7 +539,6 @@ def product_customer_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M17
 def product_pair_daily(dw: Warehouse) -> DataFrame:
     """Co-purchase counts per order date and channel and product pair (a < b).
 
@@ -598,7 +581,6 @@ def product_pair_daily(dw: Warehouse) -> DataFrame:
     )
 
 
-# M18
 def product_stock_latest(dw: Warehouse) -> DataFrame:
     """Each live SKU's own latest stock snapshot rolled up to its product.
 
@@ -636,7 +618,6 @@ def _event_times(dw: Warehouse) -> DataFrame:
     )
 
 
-# M19
 def order_operational_detail(dw: Warehouse) -> DataFrame:
     """Per live order: fulfilment stage, shipping and cancellation times, delivery and return."""
     s = dw.settings
@@ -674,7 +655,6 @@ def order_operational_detail(dw: Warehouse) -> DataFrame:
     )
 
 
-# M20
 def order_cancellation(dw: Warehouse) -> DataFrame:
     """Per cancelled live order: time, action and reason of its last cancel event."""
     s = dw.settings
@@ -703,7 +683,6 @@ def order_cancellation(dw: Warehouse) -> DataFrame:
     )
 
 
-# M21
 def social_order_action(dw: Warehouse) -> DataFrame:
     """Action list for live social orders: amount owed, follow-up eligibility, main product, live lines."""
     so = dw.fact_social_order.filter(~F.col("is_deleted"))
@@ -741,7 +720,6 @@ def social_order_action(dw: Warehouse) -> DataFrame:
     )
 
 
-# M22
 def order_payment_method(dw: Warehouse) -> DataFrame:
     """Per live order and payment method: confirmed count, amount and first verification."""
     p = dw.fact_payment.filter(~F.col("is_deleted"))
@@ -765,7 +743,6 @@ def order_payment_method(dw: Warehouse) -> DataFrame:
     )
 
 
-# M23
 def social_order_reserve(dw: Warehouse) -> DataFrame:
     """Every live social stock reserve with SKU and product labels where the SKU is known."""
     r = dw.fact_reserve.filter(~F.col("is_deleted"))
@@ -785,7 +762,6 @@ def social_order_reserve(dw: Warehouse) -> DataFrame:
     )
 
 
-# M24
 def promotion_terms(dw: Warehouse) -> DataFrame:
     """Current promotion terms and usage with the first and last capture day; no coupon code."""
     snaps = dw.fact_promotion_daily.groupBy("promotion_id").agg(
@@ -811,7 +787,6 @@ def promotion_terms(dw: Warehouse) -> DataFrame:
     )
 
 
-# M25
 def sales_promotion_daily(dw: Warehouse) -> DataFrame:
     """Booked sales of promoted lines per order date, channel and promotion id; unknown ids kept."""
     lines = booked_lines(dw).filter(F.col("promotion_id").isNotNull())

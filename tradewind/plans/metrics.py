@@ -254,37 +254,56 @@ def approx_order_value_quantiles(dw: Warehouse, accuracy: int = 10000) -> DataFr
 NAME_MASK = "\u2588" * 6
 
 
-def _masked(col: str) -> Column:
-    """Replace a personal name by the fixed mask; NULL stays NULL."""
-    return F.when(F.col(col).isNotNull(), F.lit(NAME_MASK))
-
-
-def masked_customer_profile(dw: Warehouse) -> DataFrame:
-    """Customer profiles for sharing outside the analytics team: names masked."""
-    p = M.customer_profile(dw)
-    return p.withColumn("customer_name", _masked("customer_name")).select(*p.columns)
-
+#: What an export does with each text column: ``mask`` hides personal names, ``drop``
+#: leaves the column out, ``copy`` shares it.  A column that isn't listed is refused.
+SHARING_POLICY = {
+    "customer_name": "mask",
+    "buyer_name": "mask",
+    "recipient_name": "mask",
+    "code": "drop",
+    "order_number": "copy",
+    "latest_province_name": "copy",
+    "latest_postal_code": "copy",
+    "province_name": "copy",
+    "postal_code": "copy",
+    "channel_code": "copy",
+    "channel_name": "copy",
+    "first_channel_code": "copy",
+    "channel_codes": "copy",
+    "promotion_name": "copy",
+    "discount_type": "copy",
+}
+
+
+def for_sharing(report: DataFrame) -> DataFrame:
+    """A report as people outside the analytics team may see it (``SHARING_POLICY``).
+
+    NULL names stay NULL.  Raises ``ValueError`` for a text column without a policy.
+    """
+    columns = []
+    for column in report.schema:
+        policy = SHARING_POLICY.get(column.name) if "string" in column.dataType.simpleString() else "copy"
+        if policy is None:
+            raise ValueError(f"no sharing policy for column {column.name}")
+        if policy == "mask":
+            columns.append(F.when(F.col(column.name).isNotNull(), F.lit(NAME_MASK)).alias(column.name))
+        elif policy == "copy":
+            columns.append(F.col(column.name))
+    return report.select(*columns)
 
-def masked_sales_buyer_daily(dw: Warehouse) -> DataFrame:
-    """Buyer sales report for sharing: buyer and customer names masked."""
-    p = M.sales_buyer_daily(dw)
-    return p.withColumn("buyer_name", _masked("buyer_name")).withColumn("customer_name", _masked("customer_name")).select(*p.columns)
 
+SHARED_REPORTS = {"customer_profile": M.customer_profile, "sales_buyer_daily": M.sales_buyer_daily, "promotion_terms": M.promotion_terms}
 
-def masked_promotion_terms(dw: Warehouse) -> DataFrame:
-    """Promotion terms for sharing; the coupon code is never an output column."""
-    return M.promotion_terms(dw)
 
+def write_masked_exports(dw: Warehouse, folder: str) -> DataFrame:
+    """Write all shared reports under a new ``folder``; returns a list of them (``report``, ``path``).
 
-def write_masked_exports(dw: Warehouse, target: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write the masked customer exports as Parquet under ``target``; returns the paths."""
-    out = {}
-    for name, fn in (
-        ("customer_profile", masked_customer_profile),
-        ("sales_buyer_daily", masked_sales_buyer_daily),
-        ("promotion_terms", masked_promotion_terms),
-    ):
-        path = f"{target}/{name}"
-        fn(dw).write.mode(mode).parquet(path)
-        out[name] = path
-    return out
+    The list is written last, to ``<folder>/reports``, so an export without it is unfinished.
+    """
+    spark = dw.fact_order.sparkSession
+    shared = {name: for_sharing(report(dw)) for name, report in SHARED_REPORTS.items()}  # refuses before writing
+    for name, report in shared.items():
+        report.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    done = spark.createDataFrame([(name, f"{folder}/{name}") for name in shared], "report string, path string")
+    done.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/reports")
+    return done

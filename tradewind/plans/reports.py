@@ -406,8 +406,10 @@ def province_ranking(spark, source_dir, start: date = WINDOW_START, end: date =
     return C.province_ranking(_dw(spark, source_dir)[1], start, end, k)
 
 
-def masked_export(spark, source_dir):
-    return C.masked_customer_profile(_dw(spark, source_dir)[1])
+def masked_export(spark, source_dir, folder: str | None = None):
+    """Write the reports that may be shared, with names masked; returns the customer profiles written."""
+    written = C.write_masked_exports(_dw(spark, source_dir)[1], folder or L.default_store_root(spark, "export"))
+    return spark.read.parquet(written.where("report = 'customer_profile'").first()["path"])
 
 
 def approx_distinct_buyers_daily(spark, source_dir):
