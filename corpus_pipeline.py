@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm import language_codes, packing, queries, secret_scan, simhash, toxicity
 from tradewind.llm.pretokens import tokenizer_file
-from tradewind.llm.storage import stored
+from tradewind.llm.storage import release, stored
 from tradewind.llm.text_filter import keep_texts
 
 
@@ -77,6 +77,10 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All stages over the whole ``documents`` table."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    used = None
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir))
+        if used is not None:
+            release(used)
+        used = docs
     return docs
