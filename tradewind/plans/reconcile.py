@@ -1,7 +1,8 @@
 """Reconciliation: prove the warehouse agrees with the source and the marts with each other.
 
 Every comparison is a keyed, distributed join that returns counts only; no
-business rows reach the driver.  ``expected_orders`` derives what the warehouse
+business rows reach the driver.  Rows are compared one by one only in those buckets of
+keys whose checksums differ.  ``expected_orders`` derives what the warehouse
 must hold from the source alone, through its own aggregates rather than the
 load's delivery code, so a bug in one does not hide in the other.
 """
@@ -91,10 +92,40 @@ def actual_orders(dw: Warehouse, expected: DataFrame) -> DataFrame:
     )
 
 
+#: Buckets of keys that get a checksum each.
+BUCKETS = 1024
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(BUCKETS))
+
+
+def bucket_sums(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per bucket of keys, the number of expected rows and whether both sides hold the same rows.
+
+    The key is the first of ``columns``.  Rows become checksums where they lie, so the
+    shuffle carries one row per task and bucket.
+    """
+    sides = [df.select(*columns, F.lit(side).alias("side")) for df, side in ((expected, 1), (actual, -1))]
+    # Hashing passes over NULLs, so a value that moved to another column needs their places.
+    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    rows = sides[0].unionByName(sides[1]).select(_bucket(columns[0]).alias("bucket"), "side", row_hash.alias("row_hash"))
+    # Sums of half a hash each can't overflow.
+    halves = F.shiftright("row_hash", 32), F.col("row_hash").bitwiseAND(F.lit(0xFFFFFFFF))
+    high, low = (F.sum(F.col("side") * half) == 0 for half in halves)
+    return rows.groupBy("bucket").agg(F.count_if(F.col("side") == 1).alias("rows"), ((F.sum("side") == 0) & high & low).alias("same"))
+
+
 def keyed_diff(expected: DataFrame, actual: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Counts of a keyed comparison: expected rows, missing, extra, duplicated and
-    differing keys (NULL equals NULL; decimals by value).  One row."""
+    differing keys (NULL equals NULL; decimals by value).  One row.
+
+    ``expected`` holds a key once."""
     cols = [c for c in columns if c != key]
+    sums = bucket_sums(expected, actual, [key, *cols])
+    n_exp = sums.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("expected_count"))
+    differing = F.broadcast(sums.where("NOT same").select("bucket"))  # at most BUCKETS rows
+    expected, actual = (df.join(differing, _bucket(key) == F.col("bucket"), "left_semi") for df in (expected, actual))
     e = expected.select(key, *[F.col(c).alias(f"e_{c}") for c in cols]).withColumn("__e", F.lit(1))
     a = actual.select(F.col(key).alias("__k"), *[F.col(c).alias(f"a_{c}") for c in cols]).withColumn("__a", F.lit(1))
     j = e.join(a, F.col(key) == F.col("__k"), "full_outer")
@@ -110,12 +141,10 @@ def keyed_diff(expected: DataFrame, actual: DataFrame, key: str, columns: Sequen
     dup_a = actual.groupBy(key).count().filter("count > 1").select(F.col(key).alias("__id"))
     dups = dup_e.unionByName(dup_a).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_count"))
     counts = per_key.agg(
-        F.count_if(F.col("__in_e").isNotNull()).cast("bigint").alias("expected_keys"),
         F.count_if(F.col("__in_e").isNotNull() & F.col("__in_a").isNull()).cast("bigint").alias("missing_count"),
         F.count_if(F.col("__in_a").isNotNull() & F.col("__in_e").isNull()).cast("bigint").alias("extra_count"),
         F.count_if(F.col("__diff")).cast("bigint").alias("differing_count"),
     )
-    n_exp = expected.agg(F.count(F.lit(1)).cast("bigint").alias("expected_count"))
     out = n_exp.withColumn("__one", F.lit(1)).join(counts.withColumn("__one", F.lit(1)), "__one").join(
         dups.withColumn("__one", F.lit(1)), "__one"
     )
