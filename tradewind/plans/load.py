@@ -547,9 +547,12 @@ def run_load(
     """Load the extracts under ``source_dir`` into the store; returns (batch id, report).
 
     ``full`` stages every extract as of the cutoff; ``incremental`` re-reads change
-    datasets from each entity's watermark less the overlap, or exactly the source rows
-    in ``arrived`` (by table) if given, so that late ones are not missed.  Neither
-    truncates: a full load replays the source into the existing state.
+    datasets from each entity's watermark less the overlap.  Neither truncates: a full
+    load replays the source into the existing state.
+
+    If ``arrived`` is given, exactly its source rows (by table) are staged, so that late
+    ones are not missed.  ``source`` then needs to hold only the orders that they belong
+    to, so an id that it lacks is not taken for deleted.
 
     Every check runs on the source before anything is staged, so a batch that fails
     one leaves only its ledger row.
@@ -568,10 +571,12 @@ def run_load(
     bad = [r["table_name"] + "." + r["column_name"] for r in conf.filter(~F.col("ok") & (F.col("status") != "ok")).collect()]
     if bad:
         _fail(store, batch_id, attempt, mode, cutoff, created, "column contract: " + ", ".join(bad))
+    last = store.last_applied()
     at = cutoff or latest_change(raw)
+    if arrived is not None and last is not None:
+        at = max(at, last["cutoff"])  # late changes don't turn the warehouse back
     src = raw.as_of(at)
 
-    last = store.last_applied()
     state = wm = markers = None
     if last is not None:
         state, wm, markers = store.read_state(last)
@@ -590,6 +595,8 @@ def run_load(
 
     line_ids = X.extract_order_line_ids(src)
     order_ids = X.extract_order_ids(src)
+    if arrived is not None:
+        line_ids, order_ids = line_ids.limit(0), order_ids.limit(0)
     counts, n_lines, n_orders = at_once(partial(_counts, spark, staged), line_ids.count, order_ids.count)
     sizes = {"line_ids": n_lines, "order_ids": n_orders, "promotion_pairs": counts["promotion_categories"]}
     admission = admit_snapshots(spark, markers, sizes, at, created)

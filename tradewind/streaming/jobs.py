@@ -11,9 +11,10 @@ nothing, and a crash before the commit leaves the previous version in force.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,18 +237,58 @@ def stream_movement_daily(spark: SparkSession, source_dir: str, root: str | None
     return table.latest()
 
 
-CHANGE_TABLES = (
-    "shop_orders",
-    "order_details",
-    "order_status_history",
-    "payment_transactions",
-    "facebook_reserves",
-    "inventory_movements",
-    "return_requests",
-)
+#: Change tables, with the column that names a row's order where orders are worked out from them.
+CHANGE_TABLES = {
+    "shop_orders": "id",
+    "order_details": "orders_id",
+    "order_status_history": "orders_id",
+    "return_requests": "orders_id",
+    "payment_transactions": None,
+    "facebook_reserves": None,
+    "inventory_movements": None,
+}
 FIXED_TABLES = ("sales_channels", "products", "skus", "promotions", "sku_on_channel")
 
 
+class LandedChanges:
+    """The source rows that a stream has brought, cut into parts by order id.
+
+    Lines, events and receipts may come before their order, and wait here for it.  A
+    micro-batch reads only the parts of the orders that it touches, and finds there all
+    that ever came for them.  Rows that are landed again after a failure are exact
+    repeats, which the extracts collapse.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_ids: int) -> None:
+        self.spark, self.root, self.part_ids = spark, root, part_ids
+
+    def _part(self, table: str) -> Column:
+        order = CHANGE_TABLES[table]
+        return F.coalesce(F.expr(f"{order} div {self.part_ids}") if order else F.lit(None), F.lit(0)).cast("bigint").alias("part")
+
+    def _read(self, table: str, folders: str, parts: set[int] | None = None) -> DataFrame:
+        schema = SOURCE_SCHEMAS[table]
+        fs, pattern = _fs(self.spark, f"{self.root}/{table}/{folders}")
+        found = [status.getPath() for status in fs.globStatus(pattern) or []]
+        paths = [p.toString() for p in found if parts is None or int(p.getName().removeprefix("part=")) in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def land(self, table: str, epoch: int, rows: DataFrame) -> DataFrame:
+        """Store what a micro-batch brought of a table; returns it read back."""
+        cut = rows.select("*", self._part(table), F.lit(epoch).alias("epoch")).hint("rebalance", "part")
+        cut.write.mode("append").partitionBy("part", "epoch").parquet(f"{self.root}/{table}")
+        return self._read(table, f"part=*/epoch={epoch}")
+
+    def around(self, arrived: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Everything landed near the orders that the arrived rows belong to; of other tables, the arrived rows."""
+        by_order = [t for t, order in CHANGE_TABLES.items() if order]
+        touched = reduce(DataFrame.union, [arrived[t].select(self._part(t)) for t in by_order])
+        parts = {r.part for r in touched.distinct().collect()}
+        return {**arrived, **{t: self._read(t, "part=*", parts) for t in by_order}}
+
+
 def stream_change_load(spark: SparkSession, source_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Continuous warehouse load: change tables arrive as one tagged stream; each
     micro-batch lands its rows and runs the same incremental load as the batch job.
@@ -260,7 +301,7 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
     from tradewind.sources import Source
 
     root = (root or _stream_root(spark, "change-load")).rstrip("/")
-    landing = f"{root}/landing"
+    landed = LandedChanges(spark, f"{root}/landing", DEFAULT_SETTINGS.part_ids)
     store_root = f"{root}/warehouse"
     fixed = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in FIXED_TABLES}
     tagged = None
@@ -276,18 +317,11 @@ def stream_change_load(spark: SparkSession, source_dir: str, root: str | None =
         if done.committed(epoch):
             return
         b = batch.persist()
-        arrived = {}
-        for t in CHANGE_TABLES:
-            path = f"{landing}/{t}.parquet/epoch={epoch}"
-            b.filter(F.col("table_name") == t).select(f"{t}.*").write.mode("overwrite").parquet(path)
-            arrived[t] = spark.read.schema(SOURCE_SCHEMAS[t]).parquet(path)
+        arrived = {t: landed.land(t, epoch, b.where(F.col("table_name") == t).select(f"{t}.*")) for t in CHANGE_TABLES}
         b.unpersist()
-        frames = dict(fixed)
-        for t in CHANGE_TABLES:
-            frames[t] = spark.read.schema(SOURCE_SCHEMAS[t]).parquet(f"{landing}/{t}.parquet")
-        src = Source(spark, landing, frames=frames)
+        src = Source(spark, frames={**fixed, **landed.around(arrived)})
         mode = "incremental" if L.WarehouseStore(spark, store_root).last_applied() else "full"
-        L.run_load(spark, landing, store_root, mode, batch_id=f"stream-{epoch}", source=src, arrived=arrived)
+        L.run_load(spark, source_dir, store_root, mode, batch_id=f"stream-{epoch}", source=src, arrived=arrived)
         done.write(epoch, spark.createDataFrame([(epoch,)], "epoch bigint"))
 
     _drain(tagged, f"{root}/checkpoint", on_batch, mode="append")
