@@ -83,14 +83,15 @@ def _hashed(found: Iterable[str]) -> np.ndarray:
 def _one_of_each(texts: Sequence[str]) -> list[int]:
     """Rows of the texts, with one of those that are nearly the same.
 
-    Texts with the same smallest hashed word pair count as nearly the same.  Without
-    this, a text with many copies would make all its words look telling.
+    Texts with the same three smallest hashed word pairs count as nearly the same; one
+    pair alone may be a common phrase of unrelated texts.  Without this, a text with many
+    copies would make all its words look telling.
     """
-    seen: dict[int, int] = {}
+    seen: dict[tuple[int, ...], int] = {}
     for row, text in enumerate(texts):
         words = text.lower().split()
-        pairs = (zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:], strict=False))
-        seen.setdefault(min(pairs, default=zlib.crc32(text.encode())), row)
+        pairs = {zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:], strict=False)}
+        seen.setdefault(tuple(sorted(pairs)[:3]) or (zlib.crc32(text.encode()),), row)
     return list(seen.values())
 
 
