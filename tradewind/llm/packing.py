@@ -5,7 +5,7 @@ Dynamic programming over the document and sentence ends finds the cuts with the
 least padding plus penalties for cutting inside a document.  Between two such ends
 there may be any number of windows; all but the last are full and cut mid-sentence.
 Full windows lead from an end only to places a multiple of the window away, so one
-best end for every remainder is enough to choose from.
+best end for every remainder is enough, and a monotone queue yields the best of them.
 
 A sequence whose length is a power of two needs no padding; every other one is
 padded to the window.
@@ -14,6 +14,7 @@ padded to the window.
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -74,26 +75,42 @@ def plan_cuts(ends: np.ndarray, penalties: np.ndarray, window: int, last: bool)
     """
     # A value is window * cost - INNER_CUT * position.  Full windows with cuts between them
     # leave it as it is, so there is one for each remainder of positions by the window.
-    values, sources = np.full(window, 1 << 60), [0] * window
+    never = 1 << 62
+    values, sources = [never] * window, [0] * window
     values[0] = 0
-    # What a sequence adds to the value, by its length from a window down to 1.
-    lengths = np.arange(window, 0, -1)
-    added = np.where(lengths & (lengths - 1), window * (window - lengths), 0) - INNER_CUT * lengths
-    added = np.concatenate([added, added])
-    steps = [added[window - rest : 2 * window - rest] for rest in range(window)]
-    at, rests, prices, came = ends.tolist(), (ends % window).tolist(), (window * penalties).tolist(), [0] * len(ends)
-    options = np.empty_like(values)
-    for j in range(1, len(ends)):
-        rest = rests[j]
-        np.add(values, steps[rest], options)
-        best = options.argmin()
-        came[j] = sources[best]
-        values[rest] = options[best] + prices[j]
-        sources[rest] = j
+    # Padding falls by a fixed amount with every token of a sequence.  So of the starts in
+    # reach the best is at the front of a queue whose ranks rise: a start behind another
+    # with a lower rank stays worse for good.  One that the next end leaves out of reach
+    # comes back a window later.  Ranks are values plus ``slope`` times the position.
+    slope = window + INNER_CUT
+    queue = deque([(0, 0, 0)])  # rank, position, which end
+    # Sequences of these lengths need no padding, which the queue doesn't know.
+    unpadded = [(1 << n, INNER_CUT << n) for n in range(window.bit_length()) if 1 << n <= window]
+    at, prices, came = ends.tolist(), (window * penalties).tolist(), [0] * len(ends)
+
+    def push(rank: int, position: int, end: int) -> None:
+        while queue and queue[-1][0] >= rank:
+            queue.pop()
+        queue.append((rank, position, end))
+
+    for j in range(1, len(at)):
+        position = at[j]
+        rest = position % window
+        while queue[0][1] < position - window:
+            rank, start, end = queue.popleft()
+            push(rank + slope * window, start + window, end)
+        best, source = queue[0][0] + window * window - slope * position, queue[0][2]
+        for length, gain in unpadded:
+            value = values[rest - length] - gain
+            if value < best:
+                best, source = value, sources[rest - length]
+        came[j] = source
+        values[rest], sources[rest] = best + prices[j], j
+        push(values[rest] + slope * position, position, j)
     j, stop = len(ends) - 1, at[-1]
     if not last:
         places = np.arange(stop, stop - window, -1)
-        stop = int(places[(values[places % window] + INNER_CUT * places).argmin()])
+        stop = int(places[(np.array(values)[places % window] + INNER_CUT * places).argmin()])
         j = sources[stop % window]
     cuts = list(range(stop, at[j], -window))
     while j:
