@@ -46,6 +46,27 @@ def test_top_products_are_exact(spark, small_groups):
     assert sorted(map(tuple, found)) == [(q, r, i, int(s)) for q, r, i, s in brute_force(whole, 20)]
 
 
+def test_queries_skip_shards_out_of_reach(spark, small_groups):
+    draw = np.random.default_rng(4)
+    spots = np.repeat(np.eye(8) * 50, 100, axis=0)
+    rows = (spots + draw.normal(size=spots.shape)).astype(np.float32)
+    whole = spark.createDataFrame([(i, np.floor(r).tolist()) for i, r in enumerate(rows)], "id bigint, vec array<double>")
+    shards = ball_tree._Shards(whole, len(rows))
+    asking = whole.where("id % 20 = 0").withColumn("floor", F.lit(1500.0))
+    first, others = (shards.visits(asking, others=o).count() for o in (False, True))
+    assert first >= 40 and first + others < 40 * shards.lots.sum()
+    found = ball_tree.top_products(table(spark, rows), F.col("id") % 20 == 0).collect()
+    exact = np.floor(64 * rows.astype(float))
+    assert sorted(map(tuple, found)) == [(q, r, i, int(s)) for q, r, i, s in brute_force(exact, 20)]
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = vectors(30)
+    mixed = table(spark, rows).unionByName(spark.createDataFrame([(500, [9.0] * 5, "x"), (520, [9.0] * 9, "x")], SCHEMA))
+    found = ball_tree.top_products(mixed, F.col("id") % 20 == 0).collect()
+    assert len(found) == 40 and {r.vec_id for r in found} <= set(range(30))
+
+
 def test_few_or_no_vectors(spark):
     rows = vectors(5)
     for search in (ball_tree.top_products, neighbour_partitions.nearest_neighbours):

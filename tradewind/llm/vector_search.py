@@ -43,7 +43,8 @@ def lot(column: str, among: int) -> Column:
 def matrix(table: pa.Table, column: str = "vec") -> np.ndarray:
     flat = table[column].combine_chunks()
     flat = flat if isinstance(flat, pa.Array) else flat.chunk(0)
-    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+    numbers = flat.flatten().to_numpy(zero_copy_only=False)
+    return numbers.reshape(len(table), len(numbers) // max(len(table), 1))
 
 
 def search_groups(
