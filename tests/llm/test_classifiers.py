@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from odd_texts import ODD_TEXTS, documents
 
-from tradewind.llm import language_codes, sampling, toxicity
+from tradewind.llm import language_codes, sampling, toxicity, url_filter
 from tradewind.llm.url_filter import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -31,6 +32,26 @@ def test_urls_follow_the_longest_rule_then_the_classifier(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_classifier_tells_held_out_urls_apart(spark):
+    def part(urls, held_out):
+        return [u for u in urls if (zlib.crc32(u.encode()) % 5 == 0) == held_out]
+
+    unwanted, ordinary = part(url_filter.UNWANTED_URLS, True), part(url_filter.ORDINARY_URLS, True)
+    pages = spark.createDataFrame(enumerate([*unwanted, *ordinary]), "page_id bigint, url string")
+    learned = [part(urls, False) for urls in (url_filter.UNWANTED_URLS, url_filter.ORDINARY_URLS)]
+    blocked = [r.page_id < len(unwanted) for r in judge_urls(pages, {}, *learned).collect() if r.verdict == "block"]
+    assert sum(blocked) >= 0.9 * len(blocked) and sum(blocked) >= 0.65 * len(unwanted)
+
+
+def test_classifier_lets_ordinary_sites_through(spark):
+    sites = """https://python.org/downloads/ https://en.wikipedia.org/wiki/Cat https://cheaptickets.com/flights
+        https://www.bbc.co.uk/news/world https://stackoverflow.com/questions/11227809 https://kernel.org/
+        https://arxiv.org/abs/1706.03762 https://www.sussex.ac.uk/study https://www.lemonde.fr/international/
+        https://www.allrecipes.com/recipe/1234 https://soundtrack.net/album/12 https://www.who.int/health-topics""".split()
+    pages = spark.createDataFrame(enumerate(sites), "page_id bigint, url string")
+    assert judge_urls(pages, {}).where("verdict = 'block'").count() == 0
+
+
 #: Syllables of invented languages.
 SOUNDS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ach", "ung", "ein"], "cc": ["ción", "llo", "que", "ra"]}
 

@@ -2,7 +2,8 @@
 
 The longest rule that fits a url decides.  A url without a rule is judged by a
 logistic regression on hashed character n-grams of its host and path, fitted on a
-small table of labelled urls.
+small table of labelled urls.  By default that table is made from words of unwanted and
+of ordinary sites.
 """
 
 from __future__ import annotations
@@ -17,79 +18,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 16
-
-#: Urls for fitting, all made up: hosts and paths that a text corpus should leave out,
-#: and ordinary ones.
-UNWANTED_URLS = """
-http://cheap-meds.example.com/buy/12
-https://www.pills-shop.example.org/en/4
-http://online-pills.example.net/order/viagra
-https://cheap-watches.example.com/de/88
-http://discount-cheap-rx.example.net/fr/31
-https://casino-royal.example.com/en/9
-http://www.win-casino.example.org/play/77
-https://big-win-slots.example.net/es/5
-http://m.lucky-casino.example.com/en/640
-https://sport-bets.example.org/en/51
-http://www.bets-online.example.com/fr/19
-https://free-spins.example.net/de/333
-http://free-bet-tips.example.com/en/27
-https://poker-win.example.org/es/402
-http://adult-video.example.net/en/18
-https://www.adult-chat.example.org/fr/230
-http://xxx-cams.example.com/de/71
-https://hot-x-pics.example.net/en/905
-http://m.porn-tube.example.org/es/64
-https://spam-links.example.com/en/3
-http://link-farm.example.net/de/210
-https://seo-spam.example.org/fr/45
-http://www.article-farm.example.com/en/512
-https://ads-server.example.net/en/8
-http://click-track.example.org/es/99
-https://m.ads-click.example.com/fr/700
-http://banner-ads.example.net/de/6
-https://track-pixel.example.org/en/84
-http://free-ringtones-download.example.com/en/321
-https://crack-keygen.example.net/download/11
-http://blog.adult-pics.example.com/en/45
-https://blog.adult-dating.example.org/fr/810
-https://blog.casino-tips.example.net/en/66
-http://blog.pills-online.example.com/de/14
+#: How far one step of fitting goes.
+RATE = 0.1
+#: The share of unwanted urls to expect outside the labelled table.
+UNWANTED_SHARE = 0.2
+
+#: Words of sites that a text corpus should leave out: gambling, pills, pornography, link
+#: spam, advertising servers, cracked software and swindles.
+UNWANTED_WORDS = """
+casino casinos slots jackpot roulette poker blackjack baccarat betting bets bookmaker gambling bingo lottery-win
+viagra cialis pills meds cheap-meds steroids slimming-pills no-prescription
+porn porno xxx sex sexy adult adult-video adult-chat nude naked escort escorts camgirls webcam-sex hentai milf erotic fetish hookup
+spam link-farm spam-links backlinks buy-links seo-links article-farm traffic-bot buy-followers
+ads adserver ad-server ads-click banner-ads popunder click-track track-pixel tracker-pixel
+warez crack cracked keygen serial-key nulled free-download-crack
+payday payday-loans quick-cash get-rich-quick easy-money binary-options free-money replica replica-watches fake-watches free-ringtones free-spins
 """.split()
-ORDINARY_URLS = """
-http://news.example.com/en/12
-https://www.library.example.org/en/4
-http://weather.example.net/fr/31
-https://university.example.org/de/88
-http://blog.gardening.example.net/fr/310
-https://cooking.example.com/en/9
-http://www.history.example.org/en/77
-https://museum.example.net/es/5
-http://m.travel.example.com/en/640
-https://mathematics.example.org/en/51
-http://www.theatre.example.com/fr/19
-https://forum.linux.example.net/de/333
-http://notion.example.com/en/27
-https://thinker.example.org/es/402
-http://thethreads.example.net/en/18
-https://www.station.example.org/fr/230
-http://entertain.example.com/de/71
-https://other.example.net/en/905
-http://m.nation.example.org/es/64
-https://blog.thrones.example.com/en/3
-http://heather.example.net/de/210
-https://mother.example.org/fr/45
-http://www.reading.example.com/en/512
-https://docs.example.net/en/8
-http://wiki.example.org/es/99
-https://m.handmade.example.com/fr/700
-http://council.example.net/de/6
-https://health.example.org/en/84
-http://the-daily-post.example.com/en/321
-https://town-hall.example.net/minutes/11
+#: Words of ordinary sites, with many that share letters with the others.
+ORDINARY_WORDS = """
+news weather library university college school museum history science research physics chemistry biology mathematics
+garden kitchen recipes cooking baking travel flights hotels trains maps city council government parliament law court
+health hospital medicine pharmacy nursing care adult-education adult-learning therapist therapy sexual-health
+music soundtrack racetrack trackfield theatre cinema film photos pictures gallery art design architecture
+books reading poetry stories magazine journal daily post times press radio television
+sports football cricket tennis cycling running climbing chess games puzzles
+linux python java database software download downloads uploads docs documentation api developer code open-source cloud server
+blog forum wiki questions answers community support help about contact careers search
+shop store market cheap-flights discount offers free free-library freedom watches jewellery clothes shoes furniture
+bank loans mortgage savings insurance economy trading finance money tax cash
+animals cats dogs birds insects forest ocean mountains climate energy farm farming farmers
+sussex essex middlesex alphabet better address adventure roads beads saddle shadow leads threads
+cracker nutcracker firecracker link linked links click clicker pixel banner castle casting cassette pillow pillar medieval media
+spanish spa sparkle slot-cars tabletop betony explorer analysis titles classic grape oxford saxophone maxim
+english french german spain italy japan india africa europe
 """.split()
 
 
+def example_urls(words: Sequence[str], ordinary: Sequence[str] = ORDINARY_WORDS) -> list[str]:
+    """Made-up urls with each word as a host, beside ordinary words, and in a path."""
+    urls = []
+    for n, word in enumerate([*words, *reversed(words)]):
+        one, two, three = (ordinary[(n * step + step) % len(ordinary)] for step in (7, 11, 13))
+        urls += [
+            f"https://{word}.example.com/",
+            f"http://www.{word}{one}.example.org/en/{n}",
+            f"https://{two}-{word}.example.net/{three}/{n * 37}",
+            f"https://{three}.example.com/{word}/{n * 11}.html",
+            f"http://{one}.example.org/{two}-{word}",
+        ]
+    return urls
+
+
+UNWANTED_URLS = example_urls(UNWANTED_WORDS)
+ORDINARY_URLS = example_urls(ORDINARY_WORDS)
+
+
 def url_parts(url_col: str) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a url; both empty without ``://``."""
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -98,11 +81,11 @@ def url_parts(url_col: str) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, whole, 2)
 
 
-def _grams(part: str, text: str) -> np.ndarray:
-    """Hashed features of the 3- to 5-grams of one part of a url."""
-    padded = f"{part}^{text}$"
-    grams = {padded[i : i + n] for n in (3, 4, 5) for i in range(1, len(padded) - n + 1)}
-    return np.fromiter((zlib.crc32((part + g).encode()) % FEATURES for g in grams), np.int64, len(grams))
+def _grams(text: str) -> np.ndarray:
+    """Hashed features of the 3- to 6-grams of a host or a path; a word counts alike in both."""
+    padded = f"^{text}$"
+    grams = {padded[i : i + n] for n in (3, 4, 5, 6) for i in range(len(padded) - n + 1)}
+    return np.fromiter((zlib.crc32(g.encode()) % FEATURES for g in grams), np.int64, len(grams))
 
 
 def _split(url: str) -> tuple[str, str]:
@@ -111,23 +94,25 @@ def _split(url: str) -> tuple[str, str]:
     return host, slash + path
 
 
-def fit_urls(unwanted: Sequence[str], ordinary: Sequence[str], steps: int = 300, decay: float = 1e-3) -> np.ndarray:
+def fit_urls(unwanted: Sequence[str], ordinary: Sequence[str], steps: int = 300, decay: float = 1e-4) -> np.ndarray:
     """Weights of the hashed n-grams, the bias last; positive speaks for blocking."""
     urls = [*unwanted, *ordinary]
-    inputs = np.zeros((len(urls), FEATURES), np.float32)
-    for row, url in enumerate(urls):
-        for part, text in zip("hp", _split(url), strict=True):
-            inputs[row, _grams(part, text)] = 1
+    grams = [np.concatenate([_grams(text) for text in _split(url)]) for url in urls]
+    held, sizes = np.concatenate(grams), np.array([len(g) for g in grams])
+    starts = np.cumsum(sizes) - sizes
     labels = np.arange(len(urls)) < len(unwanted)
-    used = np.flatnonzero(inputs.any(axis=0))
-    small = inputs[:, used]
-    weights, bias = np.zeros(len(used)), 0.0
-    for _ in range(steps):
-        miss = 1 / (1 + np.exp(-(small @ weights + bias))) - labels
-        weights -= 0.05 * (small.T @ miss / len(urls) * 10 + decay * weights)
-        bias -= 0.05 * miss.mean()
     model = np.zeros(FEATURES + 1)
-    model[used], model[-1] = weights, bias
+    weights = model[:-1]
+    # The bias stays at the odds within the table, so that n-grams alone explain the labels.
+    model[-1] = np.log((len(unwanted) + 1) / (len(ordinary) + 1))
+    # Every n-gram has its own step, so that rare ones are learned as fast as common ones.
+    moved = np.full(FEATURES, 1e-12)
+    for _ in range(steps):
+        miss = 1 / (1 + np.exp(-(np.add.reduceat(weights[held], starts) + model[-1]))) - labels
+        slope = np.bincount(held, np.repeat(miss, sizes), FEATURES) / len(urls) + decay * weights
+        moved += slope**2
+        weights -= RATE * slope / np.sqrt(moved)
+    model[-1] = np.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE))
     return model
 
 
@@ -159,13 +144,13 @@ def judge_urls(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=100_000)
-        def evidence(part: str, text: str) -> float:
-            return float(weights[_grams(part, text)].sum())
+        def evidence(text: str) -> float:
+            return float(weights[_grams(text)].sum())
 
         for batch in batches:
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             fits = [longest_rule(h, p, rules) for h, p in zip(hosts, paths, strict=True)]
-            odds = [evidence("h", h) + evidence("p", p) + weights[-1] for h, p in zip(hosts, paths, strict=True)]
+            odds = [evidence(h) + evidence(p) + weights[-1] for h, p in zip(hosts, paths, strict=True)]
             scores = 1 / (1 + np.exp(-np.array(odds, float)))
             verdicts = [rules[r] if r else "block" if s >= 0.5 else "allow" for r, s in zip(fits, scores, strict=True)]
             columns = [*batch.columns, pa.array(fits, pa.string()), pa.array(verdicts, pa.string()), pa.array(scores)]
