@@ -14,17 +14,29 @@ from tradewind.functions import business_date, latest_by, ts_lit
 from tradewind.settings import DEFAULT_SETTINGS
 from tradewind.sources import Source
 
+#: Versions of a SKU's stock whose movements are compared in one task.
+VERSIONS_AT_ONCE = 1_000_000
 
-def stock_movement_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def stock_movement_reconcile(spark: SparkSession, source_dir: str, stretch: int = VERSIONS_AT_ONCE) -> DataFrame:
     """Stock movements that don't start where the SKU's previous movement ended.
 
     Movements follow each other by inventory version, then id.  One row per break, with
     the gap in stock on hand and in reserved stock.
+
+    A SKU's movements are compared in stretches of that many versions, so that a best
+    seller is spread over many tasks.  Each stretch also gets the last movement before it.
     """
-    moves = Source(spark, source_dir).raw("stock_ledger").dropDuplicates(["id"])
-    order = Window.partitionBy("skus_id").orderBy("inventory_version", "id")
-    before = F.lag(F.struct("id", "inventory_version", "on_hand_after", "reserved_after")).over(order)
-    gaps = moves.withColumn("previous", before).where("previous IS NOT NULL").select(
+    ledger = Source(spark, source_dir).raw("stock_ledger").withColumn("stretch", F.expr(f"inventory_version div {stretch}"))
+    end = F.struct("inventory_version", "id", "on_hand_after", "reserved_after")
+    ends = ledger.groupBy("skus_id", "stretch").agg(F.max(end).alias("end"))
+    following = F.lead("stretch").over(Window.partitionBy("skus_id").orderBy("stretch"))
+    carried = ends.withColumn("stretch", following).where("stretch IS NOT NULL").select("skus_id", "stretch", "end.*")
+    moves = ledger.dropDuplicates(["id"]).withColumn("carried", F.lit(False))
+    both = moves.unionByName(carried.withColumn("carried", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy("skus_id", "stretch").orderBy("inventory_version", "id")
+    compared = both.withColumn("previous", F.lag(end).over(order)).where("NOT carried AND previous IS NOT NULL")
+    gaps = compared.select(
         F.col("id").alias("movement_id"),
         F.col("skus_id").alias("sku_id"),
         "inventory_version",
