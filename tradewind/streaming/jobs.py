@@ -273,7 +273,9 @@ class LandedChanges:
         paths = [p.toString() for p in found if parts is None or int(p.getName().removeprefix("part=")) in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        # Without the base path, Spark takes the folders of several parts for tables of their own.
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*paths).select(*schema.fieldNames())
 
     def land(self, table: str, epoch: int, rows: DataFrame) -> DataFrame:
         """Store what a micro-batch brought of a table; returns it read back."""
